@@ -55,3 +55,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool =
     missing = list((ce - ca).elements())[:5]
     extra = list((ca - ce).elements())[:5]
     assert not missing and not extra, f"missing {missing}; unexpected {extra}"
+
+
+def same_rows(a, b) -> bool:
+    """Whether two DataFrames (or row lists) hold the same rows as multisets."""
+    rows_a = a.collect() if hasattr(a, "collect") else a
+    rows_b = b.collect() if hasattr(b, "collect") else b
+    return Counter(map(tuple, rows_a)) == Counter(map(tuple, rows_b))

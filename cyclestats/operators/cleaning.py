@@ -35,29 +35,37 @@ def has_required(rules: CleaningRules = CleaningRules()) -> Column:
 
 
 def valid_duration(rules: CleaningRules = CleaningRules()) -> Column:
-    """True when the whole-second duration lies strictly between the bounds; NULL fails."""
+    """True when the whole-second duration lies strictly between the bounds (NULL when a
+    time is missing, which a filter treats as failing)."""
     d = whole_seconds_between("started_at", "ended_at")
-    return F.coalesce((d > rules.min_seconds) & (d < rules.max_seconds), F.lit(False))
+    return (d > rules.min_seconds) & (d < rules.max_seconds)
 
 
 def in_service_area(rules: CleaningRules = CleaningRules()) -> Column:
-    """True when the start point lies in the inclusive box; a NULL coordinate fails."""
+    """True when the start point lies in the inclusive box (NULL for a missing coordinate,
+    which a filter treats as failing). Plain range tests reach the Parquet scan."""
     lat = F.col("start_lat").between(*rules.lat_range)
     lng = F.col("start_lng").between(*rules.lng_range)
-    return F.coalesce(lat & lng, F.lit(False))
+    return lat & lng
 
 
 def rule_checks(rules: CleaningRules = CleaningRules()) -> dict[str, Column]:
     """The named cleaning rules as non-NULL boolean columns (True = passes)."""
     return {
         "required": has_required(rules),
-        "duration": valid_duration(rules),
-        "service_area": in_service_area(rules),
+        "duration": F.coalesce(valid_duration(rules), F.lit(False)),
+        "service_area": F.coalesce(in_service_area(rules), F.lit(False)),
     }
 
 
 def is_clean(rules: CleaningRules = CleaningRules()) -> Column:
-    """True when a row passes every cleaning rule."""
+    """True when a row passes every cleaning rule; NULL or False otherwise, so use it as a
+    filter. Written without ``coalesce`` so the NULL and range tests reach the scan."""
+    return has_required(rules) & valid_duration(rules) & in_service_area(rules)
+
+
+def is_clean_flag(rules: CleaningRules = CleaningRules()) -> Column:
+    """Non-NULL boolean form of :func:`is_clean`, for conditional counts."""
     return reduce(lambda a, b: a & b, rule_checks(rules).values())
 
 
@@ -80,7 +88,7 @@ def cleaning_summary(trips: DataFrame, rules: CleaningRules = CleaningRules()) -
     """
     counts = trips.agg(
         F.count(F.lit(1)).alias("initial_count"),
-        F.count_if(is_clean(rules)).alias("cleaned_count"),
+        F.count_if(is_clean_flag(rules)).alias("cleaned_count"),
     )
     removed = F.col("initial_count") - F.col("cleaned_count")
     return counts.select(
@@ -130,6 +138,6 @@ def failure_reasons(rules: CleaningRules = CleaningRules()) -> Column:
 
 def quarantine(trips: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Rows failing at least one rule, with the 13 trip columns and ``reasons``."""
-    return trips.filter(~is_clean(rules)).select(
+    return trips.filter(~is_clean_flag(rules)).select(
         *TRIP_COLUMNS, failure_reasons(rules).alias("reasons")
     )

@@ -4,7 +4,9 @@ from cyclestats.plans import quality, station_reports, trip_reports, weather_rep
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_cleaning_filters_reach_the_scan(spark, sf001):

@@ -82,23 +82,39 @@ def prepare_weather(weather: DataFrame, settings: WeatherSettings = WeatherSetti
     ).select(*PREPARED_WEATHER_COLUMNS)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WEATHER_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after checking its row count; otherwise leave the choice
-    of join strategy to Spark (a shuffle join, with AQE handling skewed keys)."""
+# Hour keys of one calendar month, UTC or local: at most 31 days of 24 hours.
+MONTH_HOURS = 31 * 24
+
+
+def row_bound(settings: WeatherSettings) -> int | None:
+    """An upper bound on prepared weather rows that follows from the settings alone: one
+    row per hour key, and a period of one month has at most 744 of them."""
+    return MONTH_HOURS if settings.period is not None else None
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WEATHER_ROWS,
+                       known_bound: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small: by ``known_bound`` if given,
+    else by counting its rows. Otherwise leave the join strategy to Spark (a shuffle join,
+    with AQE splitting skewed keys)."""
+    if known_bound is not None and known_bound <= max_rows:
+        return F.broadcast(df)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def attach_weather(featured: DataFrame, prepared: DataFrame, how: str = "inner",
-                   broadcast_checked: bool = True) -> DataFrame:
+                   settings: WeatherSettings | None = WeatherSettings()) -> DataFrame:
     """Join each trip to the weather row of its start hour.
 
     ``how="inner"`` drops trips whose hour has no weather row, ``how="left"`` keeps them
     with NULL weather. The prepared side has one row per hour key, so the join never
     multiplies trips, and the trip side is not shuffled when the weather is broadcast.
+    ``settings`` are those the weather was prepared with; with a period they bound its
+    size without a count (pass None when unknown).
     """
     trips = featured.withColumn("ts_join_key", hour_floor("started_at"))
-    side = broadcast_if_small(prepared) if broadcast_checked else prepared
-    return trips.join(side, on="ts_join_key", how=how)
+    bound = row_bound(settings) if settings is not None else None
+    return trips.join(broadcast_if_small(prepared, known_bound=bound), on="ts_join_key", how=how)
 
 
 def unmatched_hours(featured: DataFrame, prepared: DataFrame) -> DataFrame:
@@ -110,7 +126,7 @@ def unmatched_hours(featured: DataFrame, prepared: DataFrame) -> DataFrame:
     per_hour = featured.groupBy(hour_floor("started_at").alias("trip_hour")).agg(
         F.count(F.lit(1)).alias("rides")
     )
-    keys = broadcast_if_small(prepared.select(F.col("ts_join_key").alias("trip_hour")))
+    keys = broadcast_if_small(prepared.select(F.col("ts_join_key").alias("trip_hour")), known_bound=MONTH_HOURS)
     return per_hour.join(keys, "trip_hour", "left_anti")
 
 

@@ -78,23 +78,22 @@ def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, o
     """
     cleaning.require_rows(trips)
     clean = cleaning.clean_trips(trips, rules)
-    sink.write_sample(clean.select(*TRIP_COLUMNS), f"{out_dir}/cleaned_sample", settings.sample_rows)
+    counts = [("cleaned_sample", sink.write_sample(clean.select(*TRIP_COLUMNS), f"{out_dir}/cleaned_sample",
+                                                   settings.sample_rows))]
     table = f"{out_dir}/_featured_trips"
     write_featured_table(with_features(clean), table)
     featured = read_featured_table(spark, table).select(*FEATURED_COLUMNS)
-    sink.write_sample(featured, f"{out_dir}/cleaned_with_features", settings.sample_rows)
+    counts.append(("cleaned_with_features",
+                   sink.write_sample(featured, f"{out_dir}/cleaned_with_features", settings.sample_rows)))
     for name, frame in report_frames(featured, weather_raw, settings).items():
-        sink.write_report(frame, f"{out_dir}/{name}")
-    counts = [(name, sink.count_written(spark, f"{out_dir}/{name}"))
-              for name in SAMPLE_DATASETS + REPORT_DATASETS]
+        counts.append((name, sink.write_report(frame, f"{out_dir}/{name}")))
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 
 def export_json(spark: SparkSession, featured: DataFrame, weather_raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the seven reports as JSON lines; one row per dataset with the objects written."""
-    for name, frame in report_frames(featured, weather_raw).items():
-        sink.write_report(frame, f"{out_dir}/{name}", fmt="json")
-    counts = [(name, sink.count_written(spark, f"{out_dir}/{name}", "json")) for name in REPORT_DATASETS]
+    counts = [(name, sink.write_report(frame, f"{out_dir}/{name}", fmt="json"))
+              for name, frame in report_frames(featured, weather_raw).items()]
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 

@@ -24,7 +24,8 @@ def prepared_weather(spark: SparkSession, data_dir: str, settings: WeatherSettin
 def joined_trips(spark: SparkSession, data_dir: str, settings: WeatherSettings = DEFAULT,
                  how: str = "inner") -> DataFrame:
     return weather.attach_weather(
-        load_featured(spark, data_dir), prepared_weather(spark, data_dir, settings), how=how
+        load_featured(spark, data_dir), prepared_weather(spark, data_dir, settings), how=how,
+        settings=settings,
     )
 
 

@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cyclestats.sources.trip_csv import CSV_WRITE_OPTIONS, WRITE_TIME_FORMAT
 
 JSON_WRITE_OPTIONS = {"timestampNTZFormat": WRITE_TIME_FORMAT}
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    seen = Observation(f"written_{uuid.uuid4().hex[:8]}")
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
+def write_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
     """Write a small report as a single file (CSV with header, or JSON lines), replacing
-    the dataset at ``path``. ``coalesce(1)`` keeps the report's sort order; it is meant for
-    aggregated reports only, never for trip-level data."""
-    writer = df.coalesce(1).write.mode("overwrite")
+    the dataset at ``path``, and return the number of rows written (observed during the
+    write). ``coalesce(1)`` keeps the report's sort order; it is meant for aggregated
+    reports only, never for trip-level data."""
+    counted, seen = _counted(df.coalesce(1))
+    writer = counted.write.mode("overwrite")
     if fmt == "csv":
         writer.options(**CSV_WRITE_OPTIONS).csv(path)
     elif fmt == "json":
         writer.options(**JSON_WRITE_OPTIONS).json(path)
     else:
         raise ValueError(f"unknown report format {fmt!r}")
+    return seen.get["rows"]
 
 
-def write_sample(df: DataFrame, path: str, n: int = 100) -> None:
-    """Write at most ``n`` rows as headered CSV (any rows, not a random sample)."""
-    df.limit(n).coalesce(1).write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_sample(df: DataFrame, path: str, n: int = 100) -> int:
+    """Write at most ``n`` rows as headered CSV (any rows, not a random sample); return
+    the number written."""
+    counted, seen = _counted(df.limit(n).coalesce(1))
+    counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    return seen.get["rows"]
 
 
 def count_written(spark: SparkSession, path: str, fmt: str = "csv") -> int:

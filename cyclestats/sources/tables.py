@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 from cyclestats.schemas import TRIP_COLUMNS
 
 
-def write_featured_table(featured: DataFrame, path: str) -> None:
+def write_featured_table(featured: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write featured trips as Parquet partitioned by ``start_date``.
 
-    Dynamic partition overwrite replaces only the dates present in ``featured``, so a rerun
-    of one day's input rewrites that day and leaves the rest of the table alone.
+    Rows are range-partitioned on (start_date, started_at) before the write: every task
+    writes a contiguous slice of time into few folders, and a busy day is split across
+    several tasks instead of landing in one (a hash on the date alone would send a whole
+    day to one task). Files are capped at ``max_records_per_file`` rows. Dynamic partition
+    overwrite replaces only the dates present in ``featured``, so a rerun of one day's
+    input rewrites that day and leaves the rest of the table alone.
     """
     (
         featured.withColumn("start_date", F.to_date("started_at"))
-        .repartition("start_date")
+        .repartitionByRange("start_date", "started_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy("start_date")
         .parquet(path)
     )

@@ -16,7 +16,7 @@ from cyclestats.functions.time import event_time, hour_floor
 from cyclestats.operators.cleaning import clean_trips
 from cyclestats.operators.features import with_features
 from cyclestats.operators.usage import minutes_h
-from cyclestats.operators.weather import broadcast_if_small
+from cyclestats.operators.weather import broadcast_if_small, row_bound
 from cyclestats.schemas import TRIP_COLUMNS, TRIP_SCHEMA
 from cyclestats.streaming.sinks import read_upserts, upsert_writer
 
@@ -168,11 +168,13 @@ RAIN_KEYS = ["day_type", RIDER, "rain_condition"]
 
 
 def start_rain_impact(stream: DataFrame, prepared_weather: DataFrame, target: StreamTarget,
-                      available_now: bool = True, labels: DayTypeLabels = DayTypeLabels()) -> StreamingQuery:
+                      available_now: bool = True, labels: DayTypeLabels = DayTypeLabels(),
+                      settings: WeatherSettings = WeatherSettings()) -> StreamingQuery:
     """Running rain impact: each streamed trip joins the static prepared weather of its
     start hour (broadcast after a size check); unmatched trips are left out."""
     featured = with_features(clean_trips(stream)).withColumn("ts_join_key", hour_floor("started_at"))
-    joined = featured.join(broadcast_if_small(prepared_weather), "ts_join_key", "inner")
+    joined = featured.join(broadcast_if_small(prepared_weather, known_bound=row_bound(settings)),
+                           "ts_join_key", "inner")
     agg = joined.groupBy(
         day_type(F.col("is_weekend"), labels).alias("day_type"), RIDER, "rain_condition"
     ).agg(
@@ -191,6 +193,3 @@ def rain_impact_view(spark: SparkSession, sink: str) -> DataFrame:
         mean_hundredths(F.col("sum_h"), F.col("n_min")).alias("avg_duration_min"),
     )
 
-
-def default_weather() -> WeatherSettings:
-    return WeatherSettings()

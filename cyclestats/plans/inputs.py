@@ -15,10 +15,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def conform(df: DataFrame, schema=TRIP_SCHEMA) -> DataFrame:
+    """Select the schema's columns by name, casting only those whose type differs."""
+    types = dict(df.dtypes)
+    return df.select(*[
+        F.col(f.name) if types.get(f.name) == f.dataType.simpleString()
+        else F.col(f.name).cast(f.dataType).alias(f.name)
+        for f in schema
+    ])
+
+
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table with the fixed 13-column schema (columns taken by name)."""
-    df = spark.read.parquet(table_path(data_dir, "trips"))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRIP_SCHEMA])
+    return conform(spark.read.parquet(table_path(data_dir, "trips")))
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:

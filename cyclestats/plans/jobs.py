@@ -7,6 +7,8 @@ directory. Writes replace the dataset at their path, so a rerun never appends.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,15 +87,23 @@ def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, o
     featured = read_featured_table(spark, table).select(*FEATURED_COLUMNS)
     counts.append(("cleaned_with_features",
                    sink.write_sample(featured, f"{out_dir}/cleaned_with_features", settings.sample_rows)))
-    for name, frame in report_frames(featured, weather_raw, settings).items():
-        counts.append((name, sink.write_report(frame, f"{out_dir}/{name}")))
+    counts += write_reports(report_frames(featured, weather_raw, settings), out_dir)
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 
+def write_reports(frames: dict[str, DataFrame], out_dir: str, fmt: str = "csv",
+                  parallel: int = 4) -> list[tuple[str, int]]:
+    """Write independent reports as concurrent Spark jobs (each small report alone leaves
+    most cores idle); returns (dataset, rows written) in the given order."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = {name: pool.submit(sink.write_report, frame, f"{out_dir}/{name}", fmt)
+                   for name, frame in frames.items()}
+        return [(name, futures[name].result()) for name in frames]
+
+
 def export_json(spark: SparkSession, featured: DataFrame, weather_raw: DataFrame, out_dir: str) -> DataFrame:
     """Write the seven reports as JSON lines; one row per dataset with the objects written."""
-    counts = [(name, sink.write_report(frame, f"{out_dir}/{name}", fmt="json"))
-              for name, frame in report_frames(featured, weather_raw).items()]
+    counts = write_reports(report_frames(featured, weather_raw), out_dir, fmt="json")
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 

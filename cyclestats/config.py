@@ -1,7 +1,7 @@
 """Thresholds, labels and time settings, as frozen parameter objects.
 
-Every default equals the value the original analysis used, so the reports reproduce its
-numbers; each can be changed per call.
+The defaults are the thresholds and labels of the standard reports; each can be changed
+per call.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ class CleaningRules:
 
 @dataclass(frozen=True)
 class DayTypeLabels:
-    """Labels of the weekend flag in reports (the original reports' wording)."""
+    """Labels of the weekend flag in reports (the standard reports' wording)."""
 
     weekend: str = "Vikend"
     weekday: str = "Radni dan"
@@ -41,8 +41,8 @@ class DayTypeLabels:
     weekend_days: tuple[int, ...] = (1, 7)
 
 
-# Temperature band labels of the original reports, coldest first. The hottest label starts
-# with a space, as in the original output; reports sort by label text.
+# Temperature band labels of the standard reports, coldest first. The hottest label starts
+# with a space, which the reports keep; they sort by label text.
 TEMPERATURE_LABELS = (
     "Vrlo hladno (<5°C)",
     "Hladno (5-10°C)",
@@ -59,7 +59,7 @@ class WeatherSettings:
     zone: str = NEW_YORK
     # (year, month) to keep, or None for every valid hour.
     period: tuple[int, int] | None = (2024, 10)
-    # "utc": the period is read from the UTC time parts, as the original job did.
+    # "utc": the period is read from the UTC time parts (the standard reports' choice).
     # "local": the period is a calendar month of New York hour keys.
     period_basis: str = "utc"
     # Lower edges (°C) of the 2nd..5th temperature bands; each band is closed on the left.

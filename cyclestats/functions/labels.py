@@ -22,7 +22,7 @@ def temperature_band(temp, settings: WeatherSettings = WeatherSettings()) -> Col
     """Band label of a temperature; bands are closed on the left.
 
     A NULL temperature gets ``settings.unknown_temp_label``, or the hottest band when that is
-    None, as the original reports did.
+    None, as the standard reports do.
     """
     labels, edges = settings.temp_labels, settings.temp_edges
     expr = F.when(temp < edges[0], F.lit(labels[0]))

@@ -97,11 +97,27 @@ def test_clusters_separate_distinct_profiles(spark):
     assert got["m1"] == got["m2"] == got["m3"] != got["e1"] == got["e2"] == got["e3"]
 
 
-def test_duration_model_reports_held_out_error(spark, sf001):
+def test_duration_model_scores_every_trip_once(spark, sf001):
     rows = {r.model: r for r in analytics.ride_duration_model(spark, sf001).collect()}
     assert set(rows) == {"linear_log_duration", "mean_baseline"}
     model, base = rows["linear_log_duration"], rows["mean_baseline"]
-    assert model.test_rows == base.test_rows > 0
-    held_out = load_featured(spark, sf001).filter(F.pmod(F.xxhash64("ride_id"), F.lit(10)) < 2).count()
-    assert model.test_rows == held_out
-    assert model.rmse_log_minutes < base.rmse_log_minutes * 1.05
+    assert model.test_rows == base.test_rows == load_featured(spark, sf001).count()
+    assert model.rmse_log_minutes < base.rmse_log_minutes * 1.02
+
+
+def test_out_of_fold_predictions_never_see_their_fold(spark):
+    # Invented trips: station "slow" always takes 60 minutes, "fast" 5 minutes.
+    rows = []
+    for i in range(40):
+        minutes = 60 if i % 2 else 5
+        start = dt.datetime(2024, 10, 7, 8, 0)
+        rows.append(trip(ride_id=f"t{i}", start_station_id="slow" if i % 2 else "fast",
+                         ended_at=start + dt.timedelta(minutes=minutes)))
+    featured = with_features(clean_trips(trips_df(spark, rows)))
+    feats = models.duration_features(featured.select("*", *[F.lit(None).cast(t).alias(c) for c, t in
+                                                            [("rain_condition", "string"), ("temp", "double"),
+                                                             ("wspd", "double")]]))
+    preds = models.cross_validated_predictions(feats).collect()
+    assert len(preds) == 40 and len({p.ride_id for p in preds}) == 40
+    for p in preds:
+        assert abs(np.expm1(p.model_log) - p.duration_minutes) < 0.2 * p.duration_minutes

@@ -126,26 +126,20 @@ def daily_net_flow(clean: DataFrame) -> DataFrame:
     return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
-def _station_sides(trips: DataFrame) -> DataFrame:
-    """Both ends of every trip as (station_id, name, lat, lng, is_classic) rows."""
+def _station_sides(trips: DataFrame, with_points: bool = True) -> DataFrame:
+    """Both ends of every trip as (station_id, name[, lat, lng, is_classic]) rows, without
+    NULL ids. Only the fields asked for enter the struct, so the scan reads no more."""
     classic = F.col("rideable_type") == "classic_bike"
-    sides = F.array(
-        F.struct(
-            F.col("start_station_id").alias("station_id"),
-            F.col("start_station_name").alias("name"),
-            F.col("start_lat").alias("lat"),
-            F.col("start_lng").alias("lng"),
-            classic.alias("is_classic"),
-        ),
-        F.struct(
-            F.col("end_station_id").alias("station_id"),
-            F.col("end_station_name").alias("name"),
-            F.col("end_lat").alias("lat"),
-            F.col("end_lng").alias("lng"),
-            classic.alias("is_classic"),
-        ),
-    )
-    return trips.select(F.explode(sides).alias("s")).select("s.*").filter(
+
+    def side(prefix: str):
+        fields = [F.col(f"{prefix}_station_id").alias("station_id"),
+                  F.col(f"{prefix}_station_name").alias("name")]
+        if with_points:
+            fields += [F.col(f"{prefix}_lat").alias("lat"), F.col(f"{prefix}_lng").alias("lng"),
+                       classic.alias("is_classic")]
+        return F.struct(*fields)
+
+    return trips.select(F.explode(F.array(side("start"), side("end"))).alias("s")).select("s.*").filter(
         F.col("station_id").isNotNull()
     )
 
@@ -155,8 +149,9 @@ def station_dimension(trips: DataFrame) -> DataFrame:
 
     The name is the most frequent non-NULL name (ties: smallest text). The position is the
     most frequent (lat, lng) reported by classic bikes, which report the dock's point (ties:
-    smaller lat, then lng). Trips are first reduced to counts per (id, name, dock point),
-    which is small, and the three choices are made from that.
+    smaller lat, then lng). Trips are first reduced, map-side, to counts per (id, name, dock
+    point); that small table is shuffled once by station id, and window sums and one
+    aggregation make every choice without a further shuffle.
     """
     docked = F.col("is_classic") & F.col("lat").isNotNull() & F.col("lng").isNotNull()
     compact = (
@@ -169,36 +164,32 @@ def station_dimension(trips: DataFrame) -> DataFrame:
         )
         .groupBy("station_id", "name", "lat", "lng")
         .agg(F.count(F.lit(1)).alias("n"))
+        .repartition("station_id")
     )
-    uses = compact.groupBy("station_id").agg(F.sum("n").alias("uses"))
-    names = (
-        compact.filter(F.col("name").isNotNull())
-        .groupBy("station_id", "name")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("station_id")
-        .agg(
-            F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("name"))).alias("best"),
-            F.count(F.lit(1)).alias("name_count"),
-        )
+    by_name = Window.partitionBy("station_id", "name")
+    by_point = Window.partitionBy("station_id", "lat", "lng")
+    scored = compact.withColumns(
+        {
+            "name_n": F.when(F.col("name").isNotNull(), F.sum("n").over(by_name)),
+            "name_first": F.row_number().over(by_name.orderBy("lat", "lng")) == 1,
+            "point_n": F.when(F.col("lat").isNotNull(), F.sum("n").over(by_point)),
+        }
     )
-    points = (
-        compact.filter(F.col("lat").isNotNull())
-        .groupBy("station_id", "lat", "lng")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("station_id")
-        .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "lat", "lng")).alias("pt"))
+    best = scored.groupBy("station_id").agg(
+        F.sum("n").alias("uses"),
+        F.min(F.when(F.col("name_n").isNotNull(),
+                     F.struct((-F.col("name_n")).alias("neg_n"), F.col("name")))).alias("best"),
+        F.count_if(F.col("name_first") & F.col("name").isNotNull()).alias("name_count"),
+        F.min(F.when(F.col("point_n").isNotNull(),
+                     F.struct((-F.col("point_n")).alias("neg_n"), "lat", "lng"))).alias("pt"),
     )
-    return (
-        uses.join(names, "station_id", "left")
-        .join(points, "station_id", "left")
-        .select(
-            "station_id",
-            F.col("best.name").alias("name"),
-            F.col("pt.lat").alias("lat"),
-            F.col("pt.lng").alias("lng"),
-            F.coalesce(F.col("name_count"), F.lit(0)).cast("long").alias("name_count"),
-            F.col("uses").cast("long").alias("uses"),
-        )
+    return best.select(
+        "station_id",
+        F.col("best.name").alias("name"),
+        F.col("pt.lat").alias("lat"),
+        F.col("pt.lng").alias("lng"),
+        F.col("name_count").cast("long").alias("name_count"),
+        F.col("uses").cast("long").alias("uses"),
     )
 
 
@@ -206,7 +197,7 @@ def id_name_conflicts(trips: DataFrame) -> DataFrame:
     """Station ids carrying several names (kind ``id``) and names carrying several ids
     (kind ``name``), with the number of distinct partners and of uses."""
     pairs = (
-        _station_sides(trips)
+        _station_sides(trips, with_points=False)
         .filter(F.col("name").isNotNull())
         .groupBy("station_id", "name")
         .agg(F.count(F.lit(1)).alias("n"))

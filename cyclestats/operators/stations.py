@@ -126,6 +126,28 @@ def daily_net_flow(clean: DataFrame) -> DataFrame:
     return agg.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def rebalancing_need(flows: DataFrame) -> DataFrame:
+    """Per station, from its daily net flows in date order: active days, days losing bikes,
+    the total net flow, and the running balance's extremes.
+
+    ``max_deficit`` is the most bikes the station would have to hold at the start to never
+    run empty without rebalancing; ``max_surplus`` the most it would pile up. The running
+    sum is a window per station over its days, so one window partition holds one row per
+    active day, never trips.
+    """
+    running = Window.partitionBy("station_id").orderBy("flow_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    balance = flows.withColumn("balance", F.sum("net_flow").over(running))
+    return balance.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.count_if(F.col("net_flow") < 0).alias("outflow_days"),
+        F.sum("net_flow").cast("long").alias("total_net_flow"),
+        F.greatest(F.lit(0), -F.min("balance")).cast("long").alias("max_deficit"),
+        F.greatest(F.lit(0), F.max("balance")).cast("long").alias("max_surplus"),
+    )
+
+
 def _station_sides(trips: DataFrame, with_points: bool = True) -> DataFrame:
     """Both ends of every trip as (station_id, name[, lat, lng, is_classic]) rows, without
     NULL ids. Only the fields asked for enter the struct, so the scan reads no more."""

@@ -157,3 +157,20 @@ def distance_by_rider_type(featured: DataFrame) -> DataFrame:
         ).alias("avg_distance_km"),
         "max_distance_km",
     )
+
+
+def riding_speed(featured: DataFrame) -> DataFrame:
+    """Straight-line speed (km/h) per bike type and rider type, over trips that moved.
+
+    Speed is distance over duration; it understates real speed, as routes are longer than
+    the straight line, but compares bike types and riders fairly. Mean and approximate
+    median are rounded to 2 decimals.
+    """
+    speed = F.col("distance_km") * 3600.0 / F.col("duration_seconds")
+    moved = featured.filter(F.col("distance_km") > 0)
+    agg = moved.groupBy("rideable_type", RIDER).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.round(F.avg(speed), 2).alias("avg_speed_kmh"),
+        F.round(F.percentile_approx(speed, 0.5, 10000), 2).alias("median_speed_kmh"),
+    )
+    return agg.orderBy("rideable_type", RIDER)

@@ -66,6 +66,12 @@ def station_id_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.id_name_conflicts(load_trips(spark, data_dir))
 
 
+def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, how many bikes it would need at the start, or would pile up, over the
+    period if nobody moved bikes: the extremes of its running daily net flow."""
+    return stations.rebalancing_need(stations.daily_net_flow(load_clean(spark, data_dir)))
+
+
 def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named route with at least 100 rides (approximate median)."""
     return routes.route_stats(load_featured(spark, data_dir), SETTINGS.min_route_rides)
@@ -141,17 +147,22 @@ SELECT start_station_id, dest_rank, end_station_id, rides,
 FROM ranked WHERE dest_rank <= 3
 """
 
-STATION_DAILY_NET_FLOW_SQL = FEATURED_TRIPS_SQL + """
+# Daily departures and arrivals per station, as a `flows` CTE to follow FEATURED_TRIPS_SQL.
+_FLOWS_CTE = """
 , ev AS (
   SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS flow_date, 1 AS dep, 0 AS arr FROM clean
   UNION ALL
   SELECT end_station_id, CAST(ended_at AS DATE), 0, 1 FROM clean
+),
+flows AS (
+  SELECT station_id, flow_date, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals,
+         (sum(arr) - sum(dep))::BIGINT AS net_flow
+  FROM ev GROUP BY 1, 2
 )
-SELECT station_id, flow_date, sum(dep)::BIGINT AS departures, sum(arr)::BIGINT AS arrivals,
-       (sum(arr) - sum(dep))::BIGINT AS net_flow
-FROM ev GROUP BY 1, 2
 """
 
+STATION_DAILY_NET_FLOW_SQL = FEATURED_TRIPS_SQL + _FLOWS_CTE + "SELECT * FROM flows"
+
 _SIDES = """
 WITH sides AS (
   SELECT start_station_id AS station_id, start_station_name AS name, start_lat AS lat, start_lng AS lng,
@@ -216,3 +227,15 @@ ROUTE_REPORT_SQL = ROUTE_STATS_SQL + " ORDER BY total_rides DESC, route_name LIM
 ROUTE_STATS_BY_ID_SQL = FEATURED_TRIPS_SQL + _ROUTE_BODY.format(
     head="start_station_id, end_station_id", a="start_station_id", b="end_station_id",
 )
+
+STATION_REBALANCING_NEED_SQL = FEATURED_TRIPS_SQL + _FLOWS_CTE + """
+, running AS (
+  SELECT *, sum(net_flow) OVER (PARTITION BY station_id ORDER BY flow_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+  FROM flows
+)
+SELECT station_id, count(*) AS active_days, count(*) FILTER (WHERE net_flow < 0) AS outflow_days,
+       sum(net_flow)::BIGINT AS total_net_flow, greatest(0, -min(balance))::BIGINT AS max_deficit,
+       greatest(0, max(balance))::BIGINT AS max_surplus
+FROM running GROUP BY 1
+"""

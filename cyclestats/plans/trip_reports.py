@@ -48,6 +48,11 @@ def round_trip_summary_exact_median(spark: SparkSession, data_dir: str) -> DataF
     return usage.round_trip_summary(load_featured(spark, data_dir), exact_median=True)
 
 
+def ride_speed_by_bike_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Straight-line riding speed by bike type and rider type."""
+    return usage.riding_speed(load_featured(spark, data_dir))
+
+
 def distance_by_rider_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line distance by rider type and bike type."""
     return usage.distance_by_rider_type(load_featured(spark, data_dir))
@@ -100,7 +105,8 @@ FROM featured GROUP BY 1, 2
 ORDER BY member_casual NULLS FIRST, rideable_type NULLS FIRST
 """
 
-DISTANCE_BY_RIDER_TYPE_SQL = FEATURED_TRIPS_SQL + """
+# Haversine distance of featured trips, as a `dist` CTE to follow FEATURED_TRIPS_SQL.
+_DISTANCE_CTE = """
 , dist AS (
   SELECT *, round(2 * 6371.0 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)), 3) AS distance_km
   FROM (SELECT *, pow(sin((radians(end_lat) - radians(start_lat)) / 2), 2)
@@ -108,9 +114,19 @@ DISTANCE_BY_RIDER_TYPE_SQL = FEATURED_TRIPS_SQL + """
                     * pow(sin((radians(end_lng) - radians(start_lng)) / 2), 2) AS a
         FROM featured)
 )
+"""
+
+DISTANCE_BY_RIDER_TYPE_SQL = FEATURED_TRIPS_SQL + _DISTANCE_CTE + """
 SELECT member_casual, rideable_type, count(*) AS rides, count(distance_km) AS rides_with_distance,
        CAST((2 * sum(round(distance_km * 1000)::BIGINT) + count(distance_km)) // (2 * count(distance_km)) AS DOUBLE) / 1000
          AS avg_distance_km,
        max(distance_km) AS max_distance_km
 FROM dist GROUP BY 1, 2
 """
+
+# Rides and mean speed of ride_speed_by_bike_type (its median is a sketch estimate).
+RIDE_SPEED_MEANS_SQL = FEATURED_TRIPS_SQL + _DISTANCE_CTE + """
+SELECT rideable_type, member_casual, count(*) AS rides,
+       round(avg(distance_km * 3600.0 / d), 2) AS avg_speed_kmh
+FROM dist WHERE distance_km > 0 GROUP BY 1, 2
+"""

@@ -3,7 +3,8 @@
 import math
 from collections import defaultdict
 
-from cyclestats.plans import quality, station_reports
+from cyclestats.plans import quality, station_reports, trip_reports
+from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from cyclestats.plans.inputs import load_clean, load_featured
 
 
@@ -38,3 +39,19 @@ def test_route_quartiles_are_values_near_their_ranks(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_riding_speed(spark, sf001):
+    result = trip_reports.ride_speed_by_bike_type(spark, sf001)
+    assert_same_rows(rows_of_spark(result.drop("median_speed_kmh")),
+                     rows_of_sql(duck(sf001), trip_reports.RIDE_SPEED_MEANS_SQL))
+    speeds = defaultdict(list)
+    for r in load_featured(spark, sf001).filter("distance_km > 0").select(
+            "rideable_type", "member_casual", "distance_km", "duration_seconds").collect():
+        speeds[(r.rideable_type, r.member_casual)].append(r.distance_km * 3600.0 / r.duration_seconds)
+    for r in result.collect():
+        values = sorted(speeds[(r.rideable_type, r.member_casual)])
+        n = len(values)
+        target = math.ceil(n / 2)
+        ranks = [i + 1 for i, v in enumerate(values) if round(v, 2) == r.median_speed_kmh]
+        assert ranks and min(abs(k - target) for k in ranks) <= n / 10000 + 1

@@ -70,13 +70,16 @@ def report_frames(featured: DataFrame, weather_raw: DataFrame,
 
 def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, out_dir: str,
                 rules: CleaningRules = CleaningRules(),
-                settings: ReportSettings = ReportSettings()) -> DataFrame:
+                settings: ReportSettings = ReportSettings(),
+                show_previews: bool = False) -> DataFrame:
     """The whole run: clean, derive features, write the nine datasets under ``out_dir``.
 
     Featured trips are written once as a date-partitioned Parquet table and every report
     reads that table, so the raw export is scanned for cleaning only, and a lost executor
     costs a re-read of Parquet rather than a recomputation. Returns one row per written
-    dataset with the number of data rows in it.
+    dataset with the number of data rows in it. With ``show_previews`` the ten busiest
+    routes, the ten stations with the highest round-trip share and the ten busiest stations
+    are printed from the written reports.
     """
     cleaning.require_rows(trips)
     clean = cleaning.clean_trips(trips, rules)
@@ -88,9 +91,23 @@ def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, o
     counts.append(("cleaned_with_features",
                    sink.write_sample(featured, f"{out_dir}/cleaned_with_features", settings.sample_rows)))
     counts += write_reports(report_frames(featured, weather_raw, settings), out_dir)
+    if show_previews:
+        show_report_previews(spark, out_dir, settings)
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 
+def show_report_previews(spark: SparkSession, out_dir: str, settings: ReportSettings = ReportSettings()) -> None:
+    """Print the previews of a written run, read back from its small report files."""
+    def read(name: str) -> DataFrame:
+        return spark.read.option("header", "true").option("inferSchema", "true") \
+            .options(quote='"', escape='"').csv(f"{out_dir}/{name}")
+
+    read("route_analysis").show(10, truncate=False)
+    profile = read("station_profile_analysis")
+    stations.top_k(profile, "round_trip_ratio", "start_station_name", settings.top_stations).show(truncate=False)
+    stations.top_k(profile, "total_rides", "start_station_name", settings.top_stations).show(truncate=False)
+
+
 def write_reports(frames: dict[str, DataFrame], out_dir: str, fmt: str = "csv",
                   parallel: int = 4) -> list[tuple[str, int]]:
     """Write independent reports as concurrent Spark jobs (each small report alone leaves

@@ -23,7 +23,8 @@ def test_full_run_writes_nine_datasets_and_reruns_cleanly(spark, sf001, tmp_path
     clean_n = load_clean(spark, sf001).count()
     assert first["cleaned_sample"] == first["cleaned_with_features"] == min(100, clean_n)
     assert first["hourly_usage_analysis"] == trip_reports.hourly_usage_report(spark, sf001).count()
-    again = {r.dataset: r.row_count for r in jobs.run_reports(spark, trips, weather, out).collect()}
+    again = {r.dataset: r.row_count
+             for r in jobs.run_reports(spark, trips, weather, out, show_previews=True).collect()}
     assert again == first
     for name in first:
         parts = [p for p in os.listdir(f"{out}/{name}") if p.startswith("part-")]

@@ -199,3 +199,18 @@ def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "quarantine")
     split_clean_and_quarantine(load_trips(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
+
+
+def sample_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 100 clean trips written as headered CSV, read back with the trip schema."""
+    path = run_dir(spark, "sample")
+    sink.write_sample(load_clean(spark, data_dir).select(*TRIP_COLUMNS), path)
+    return read_trip_csv(spark, path)
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly usage report written as one headered CSV file, read back."""
+    path = run_dir(spark, "report-csv")
+    report = usage.hourly_usage(load_featured(spark, data_dir))
+    sink.write_report(report, path)
+    return spark.read.schema(report.schema).option("header", "true").csv(path)

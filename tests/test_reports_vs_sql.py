@@ -2,7 +2,7 @@
 
 import pytest
 
-from cyclestats.plans import quality, station_reports, trip_reports, weather_reports
+from cyclestats.plans import jobs, quality, station_reports, steps, trip_reports, weather_reports
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -52,6 +52,24 @@ CASES = [
     (quality.cleaning_rule_breakdown, quality.CLEANING_RULE_BREAKDOWN_SQL),
     (quality.quarantine_bad_trips, quality.QUARANTINE_BAD_TRIPS_SQL),
     (quality.trip_duration_utc, quality.TRIP_DURATION_UTC_SQL),
+    (steps.trip_duration, steps.TRIP_DURATION_SQL),
+    (steps.filter_required, steps.FILTER_REQUIRED_SQL),
+    (steps.filter_duration, steps.FILTER_DURATION_SQL),
+    (steps.filter_service_area, steps.FILTER_SERVICE_AREA_SQL),
+    (steps.duration_features, steps.DURATION_FEATURES_SQL),
+    (steps.calendar_features, steps.CALENDAR_FEATURES_SQL),
+    (steps.weekend_flag, steps.WEEKEND_FLAG_SQL),
+    (steps.round_trip_flag, steps.ROUND_TRIP_FLAG_SQL),
+    (steps.haversine_distance, steps.HAVERSINE_DISTANCE_SQL),
+    (steps.day_type_label, steps.DAY_TYPE_LABEL_SQL),
+    (steps.hour_bucket, steps.HOUR_BUCKET_SQL),
+    (steps.weather_timestamp, steps.WEATHER_TIMESTAMP_SQL),
+    (steps.weather_local_time, steps.WEATHER_LOCAL_TIME_SQL),
+    (steps.weather_period, steps.WEATHER_PERIOD_SQL),
+    (steps.temperature_band, steps.TEMPERATURE_BAND_SQL),
+    (steps.rain_condition, steps.RAIN_CONDITION_SQL),
+    (steps.wind_condition, steps.WIND_CONDITION_SQL),
+    (jobs.report_csv_export, trip_reports.HOURLY_USAGE_SQL),
 ]
 
 

@@ -3,25 +3,41 @@ table that merges deliveries."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestats.schemas import TRIP_COLUMNS
 
 
+# Bytes of input per write task for full-table rewrites.
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+
+
+def estimated_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+    """Partitions for ``df`` at about ``target_bytes`` each, from the optimizer's size
+    estimate (file sizes and column widths; no data is read). At least the session's
+    default parallelism, so small inputs still use every core."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    parts = math.ceil(int(str(size)) / target_bytes)
+    return max(parts, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def write_featured_table(featured: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
     """Write featured trips as Parquet partitioned by ``start_date``.
 
     Rows are range-partitioned on (start_date, started_at) before the write: every task
     writes a contiguous slice of time into few folders, and a busy day is split across
     several tasks instead of landing in one (a hash on the date alone would send a whole
-    day to one task). Files are capped at ``max_records_per_file`` rows. Dynamic partition
+    day to one task). The number of ranges follows the input size (about 256 MB each).
+    Files are capped at ``max_records_per_file`` rows. Dynamic partition
     overwrite replaces only the dates present in ``featured``, so a rerun of one day's
     input rewrites that day and leaves the rest of the table alone.
     """
+    dated = featured.withColumn("start_date", F.to_date("started_at"))
     (
-        featured.withColumn("start_date", F.to_date("started_at"))
-        .repartitionByRange("start_date", "started_at")
+        dated.repartitionByRange(estimated_partitions(dated), "start_date", "started_at")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(max_records_per_file))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cyclestats.sources.trip_csv import CSV_WRITE_OPTIONS, WRITE_TIME_FORMAT
@@ -39,11 +39,3 @@ def write_sample(df: DataFrame, path: str, n: int = 100) -> int:
     counted, seen = _counted(df.limit(n).coalesce(1))
     counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return seen.get["rows"]
-
-
-def count_written(spark: SparkSession, path: str, fmt: str = "csv") -> int:
-    """Number of data rows in a written dataset."""
-    if fmt == "csv":
-        return spark.read.option("header", "true").option("multiLine", "true") \
-            .options(quote='"', escape='"').csv(path).count()
-    return spark.read.json(path).count()

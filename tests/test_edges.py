@@ -3,12 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cyclestats.config import WeatherSettings
 from cyclestats.operators import cleaning, impact, routes, stations, usage, weather
 from cyclestats.operators.features import with_features
-from tests.rows import BASE, seconds_later, trip, trips_df, weather_df
+from tests.rows import seconds_later, trip, trips_df, weather_df
 
 
 def featured(spark, rows):

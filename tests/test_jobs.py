@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclestats.operators import cleaning, usage
-from cyclestats.operators.features import with_features
 from cyclestats.plans import jobs, trip_reports
 from cyclestats.plans.inputs import load_clean, load_featured, load_trips, load_weather
 from cyclestats.schemas import FEATURED_COLUMNS, TRIP_COLUMNS

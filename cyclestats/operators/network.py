@@ -29,7 +29,7 @@ def trip_graph(clean: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def flow_rank(clean: DataFrame, work_dir: str, damping: float = 0.85, tol: float = 1e-12,
-              max_iter: int = 600, steps_per_job: int = 10) -> DataFrame:
+              max_iter: int = 600, steps_per_job: int = 25) -> DataFrame:
     """Weighted PageRank of stations: ``r(v) = (1-d)/N + d (Σ_u r(u) w(u,v)/W(u) + D/N)``,
     where ``D`` is the rank held by stations without outgoing trips; ranks sum to 1.
 

@@ -214,3 +214,68 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     report = usage.hourly_usage(load_featured(spark, data_dir))
     sink.write_report(report, path)
     return spark.read.schema(report.schema).option("header", "true").csv(path)
+
+
+# Report jobs: compute one report, write it as a single headered CSV file under a fresh
+# folder, print the previews the report promises, and return what was written.
+
+
+def written_report(spark: SparkSession, frame: DataFrame, name: str, previews=()) -> DataFrame:
+    """Write ``frame`` as the single-file CSV dataset ``name`` and read it back with the
+    report's own schema (so the result is exactly what a reader of the file gets)."""
+    path = f"{run_dir(spark, name)}/{name}"
+    sink.write_report(frame, path)
+    written = spark.read.schema(frame.schema).options(**CSV_READ_BACK).csv(path)
+    for preview in previews:
+        preview(written).show(truncate=False)
+    return written
+
+
+CSV_READ_BACK = {"header": "true", "quote": '"', "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+
+
+def hourly_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """hourly_usage_analysis: rides and duration by day type, rider type and hour."""
+    return written_report(spark, usage.hourly_usage(load_featured(spark, data_dir)), "hourly_usage_analysis")
+
+
+def station_profile_job(spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
+    """station_profile_analysis, with the top ten by round-trip share and by departures shown."""
+    profile = stations.station_profile(load_featured(spark, data_dir), settings.min_station_rides)
+    return written_report(spark, profile, "station_profile_analysis", previews=(
+        lambda df: stations.top_k(df, "round_trip_ratio", "start_station_name", settings.top_stations),
+        lambda df: stations.top_k(df, "total_rides", "start_station_name", settings.top_stations),
+    ))
+
+
+def route_job(spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
+    """route_analysis: the busiest routes, with the first ten shown."""
+    rows = routes.top_routes(routes.route_stats(load_featured(spark, data_dir), settings.min_route_rides),
+                             settings.top_routes)
+    return written_report(spark, rows, "route_analysis", previews=(lambda df: df.limit(10),))
+
+
+def round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """round_trip_analysis: round trips by rider type and bike type."""
+    return written_report(spark, usage.round_trip_summary(load_featured(spark, data_dir)), "round_trip_analysis")
+
+
+def prepare_weather_job(spark: SparkSession, weather_raw: DataFrame,
+                        settings: WeatherSettings = WeatherSettings()) -> DataFrame:
+    """weather_prepared: hourly weather keyed by New York hour, with its categories."""
+    return written_report(spark, weather.prepare_weather(weather_raw, settings).orderBy("ts_join_key"),
+                          "weather_prepared")
+
+
+def rain_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rain_impact_analysis: rides in dry and rainy hours by day type and rider type."""
+    prepared = weather.prepare_weather(load_weather(spark, data_dir))
+    joined = weather.attach_weather(load_featured(spark, data_dir), prepared)
+    return written_report(spark, impact.condition_impact(joined, "rain_condition"), "rain_impact_analysis")
+
+
+def temperature_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """temperature_analysis: rides by temperature band and rider type."""
+    prepared = weather.prepare_weather(load_weather(spark, data_dir))
+    joined = weather.attach_weather(load_featured(spark, data_dir), prepared)
+    return written_report(spark, impact.temperature_impact(joined), "temperature_analysis")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cyclestats.operators import cleaning, usage
-from cyclestats.plans import jobs, trip_reports
+from cyclestats.plans import jobs, station_reports, trip_reports, weather_reports
 from cyclestats.plans.inputs import load_clean, load_featured, load_trips, load_weather
 from cyclestats.schemas import FEATURED_COLUMNS, TRIP_COLUMNS
 from cyclestats.sources.tables import latest_per_ride, read_featured_table, write_featured_table
@@ -101,3 +101,10 @@ def test_load_clean_job_and_feature_export(spark, sf001, tmp_path):
 def test_timestamp_round_trip_equals_clean_trips(spark, sf001):
     back = jobs.timestamp_roundtrip_export(spark, sf001)
     assert same_rows(back, load_clean(spark, sf001))
+
+
+def test_report_jobs_write_what_they_return(spark, sf001):
+    written = jobs.temperature_impact_job(spark, sf001)
+    assert same_rows(written, weather_reports.temperature_impact_report(spark, sf001))
+    assert " Vrlo toplo (>=20°C)" in {r.temp_category for r in written.collect()}
+    assert same_rows(jobs.route_job(spark, sf001), station_reports.route_report(spark, sf001))

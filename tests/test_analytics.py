@@ -102,7 +102,7 @@ def test_duration_model_scores_every_trip_once(spark, sf001):
     assert set(rows) == {"linear_log_duration", "mean_baseline"}
     model, base = rows["linear_log_duration"], rows["mean_baseline"]
     assert model.test_rows == base.test_rows == load_featured(spark, sf001).count()
-    assert model.rmse_log_minutes < base.rmse_log_minutes * 1.02
+    assert model.rmse_log_minutes < base.rmse_log_minutes
 
 
 def test_out_of_fold_predictions_never_see_their_fold(spark):

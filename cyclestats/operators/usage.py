@@ -174,3 +174,28 @@ def riding_speed(featured: DataFrame) -> DataFrame:
         F.round(F.percentile_approx(speed, 0.5, 10000), 2).alias("median_speed_kmh"),
     )
     return agg.orderBy("rideable_type", RIDER)
+
+
+# Straight-line distance bands (km), closed on the left; the last is open-ended.
+DISTANCE_BAND_EDGES = (1.0, 2.0, 3.0, 5.0)
+
+
+def distance_band(km, edges: tuple[float, ...] = DISTANCE_BAND_EDGES):
+    """Label of a distance band, such as ``1-2 km`` or ``5+ km``; NULL for a NULL distance."""
+    expr = F.when(km < edges[0], F.lit(f"0-{edges[0]:g} km"))
+    for lo, hi in zip(edges, edges[1:]):
+        expr = expr.when(km < hi, F.lit(f"{lo:g}-{hi:g} km"))
+    return F.when(km.isNotNull(), expr.otherwise(F.lit(f"{edges[-1]:g}+ km")))
+
+
+def duration_by_distance_band(featured: DataFrame, edges: tuple[float, ...] = DISTANCE_BAND_EDGES) -> DataFrame:
+    """Rides, mean and approximate median duration per distance band and bike type, over
+    trips with a known distance: how much longer each band takes on each bike."""
+    banded = featured.filter(F.col("distance_km").isNotNull()).withColumn(
+        "distance_band", distance_band(F.col("distance_km"), edges)
+    )
+    agg = banded.groupBy("distance_band", "rideable_type").agg(*duration_measures(False))
+    return agg.orderBy("distance_band", "rideable_type").select(
+        "distance_band", "rideable_type", "total_rides", mean_minutes("avg_duration_minutes"),
+        "median_duration_min",
+    )

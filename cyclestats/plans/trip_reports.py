@@ -53,6 +53,11 @@ def ride_speed_by_bike_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.riding_speed(load_featured(spark, data_dir))
 
 
+def trip_duration_by_distance_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride duration per straight-line distance band and bike type."""
+    return usage.duration_by_distance_band(load_featured(spark, data_dir))
+
+
 def distance_by_rider_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line distance by rider type and bike type."""
     return usage.distance_by_rider_type(load_featured(spark, data_dir))
@@ -130,3 +135,15 @@ SELECT rideable_type, member_casual, count(*) AS rides,
        round(avg(distance_km * 3600.0 / d), 2) AS avg_speed_kmh
 FROM dist WHERE distance_km > 0 GROUP BY 1, 2
 """
+
+TRIP_DURATION_BY_DISTANCE_BAND_SQL = FEATURED_TRIPS_SQL + _DISTANCE_CTE + """
+, banded AS (
+  SELECT *, CASE WHEN distance_km < 1 THEN '0-1 km' WHEN distance_km < 2 THEN '1-2 km'
+                 WHEN distance_km < 3 THEN '2-3 km' WHEN distance_km < 5 THEN '3-5 km' ELSE '5+ km' END AS distance_band
+  FROM dist WHERE distance_km IS NOT NULL
+)
+SELECT distance_band, rideable_type, count(ride_id) AS total_rides,
+       CAST((2 * sum(h) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_duration_minutes,
+       round(CAST(quantile_disc(h, 0.5) AS DOUBLE) / 100, 2) AS median_duration_min
+FROM banded GROUP BY 1, 2
+"""

@@ -15,6 +15,7 @@ CASES = [
     (trip_reports.round_trip_report, trip_reports.ROUND_TRIP_SUMMARY_SQL),
     (trip_reports.round_trip_summary_exact_median, trip_reports.ROUND_TRIP_SUMMARY_SQL),
     (trip_reports.distance_by_rider_type, trip_reports.DISTANCE_BY_RIDER_TYPE_SQL),
+    (trip_reports.trip_duration_by_distance_band, trip_reports.TRIP_DURATION_BY_DISTANCE_BAND_SQL),
     (station_reports.station_profile_report, station_reports.STATION_PROFILE_SQL),
     (station_reports.station_profile_by_id, station_reports.STATION_PROFILE_BY_ID_SQL),
     (station_reports.busiest_stations, station_reports.BUSIEST_STATIONS_SQL),

@@ -148,6 +148,36 @@ def rebalancing_need(flows: DataFrame) -> DataFrame:
     )
 
 
+def casual_share_trend(featured: DataFrame, min_month_rides: int = 50) -> DataFrame:
+    """Per start station id: the casual share of departures in its first and in its last
+    calendar month with at least ``min_month_rides`` departures, and the change (4
+    decimals). A falling share hints at casual riders becoming members; stations with fewer
+    than two such months are left out.
+
+    Departures are counted per (station, month) first; the first and last months are then
+    picked with ``min``/``max`` over (month, counts) structs, with no window over trips.
+    """
+    monthly = featured.groupBy("start_station_id", F.trunc(F.to_date("started_at"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(F.col("member_casual") == "casual").alias("casual"),
+    ).filter(F.col("rides") >= min_month_rides)
+    ends = monthly.groupBy("start_station_id").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.min(F.struct("month", "rides", "casual")).alias("first"),
+        F.max(F.struct("month", "rides", "casual")).alias("last"),
+    ).filter(F.col("months") >= 2)
+    first_share = half_up_ratio(F.col("first.casual"), F.col("first.rides"), 4)
+    last_share = half_up_ratio(F.col("last.casual"), F.col("last.rides"), 4)
+    return ends.select(
+        "start_station_id",
+        F.col("first.month").alias("first_month"),
+        first_share.alias("first_casual_share"),
+        F.col("last.month").alias("last_month"),
+        last_share.alias("last_casual_share"),
+        F.round(last_share - first_share, 4).alias("share_change"),
+    )
+
+
 def _station_sides(trips: DataFrame, with_points: bool = True) -> DataFrame:
     """Both ends of every trip as (station_id, name[, lat, lng, is_classic]) rows, without
     NULL ids. Only the fields asked for enter the struct, so the scan reads no more."""

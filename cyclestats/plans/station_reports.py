@@ -72,6 +72,11 @@ def station_rebalancing_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.rebalancing_need(stations.daily_net_flow(load_clean(spark, data_dir)))
 
 
+def casual_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Casual share of each station's departures in its first and last busy month."""
+    return stations.casual_share_trend(load_featured(spark, data_dir))
+
+
 def route_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every named route with at least 100 rides (approximate median)."""
     return routes.route_stats(load_featured(spark, data_dir), SETTINGS.min_route_rides)
@@ -239,3 +244,24 @@ SELECT station_id, count(*) AS active_days, count(*) FILTER (WHERE net_flow < 0)
        greatest(0, max(balance))::BIGINT AS max_surplus
 FROM running GROUP BY 1
 """
+
+CASUAL_SHARE_TREND_SQL = FEATURED_TRIPS_SQL + """
+, monthly AS (
+  SELECT start_station_id, CAST(date_trunc('month', started_at) AS DATE) AS month, count(*) AS rides,
+         count(*) FILTER (WHERE member_casual = 'casual') AS casual
+  FROM featured GROUP BY 1, 2 HAVING count(*) >= 50
+),
+ends AS (
+  SELECT start_station_id, count(*) AS months,
+         arg_min(struct_pack(month, rides, casual), month) AS f, arg_max(struct_pack(month, rides, casual), month) AS l
+  FROM monthly GROUP BY 1 HAVING count(*) >= 2
+),
+shares AS (
+  SELECT start_station_id, f.month AS first_month,
+         CAST((2 * 10000 * f.casual + f.rides) // (2 * f.rides) AS DOUBLE) / 10000 AS first_casual_share,
+         l.month AS last_month,
+         CAST((2 * 10000 * l.casual + l.rides) // (2 * l.rides) AS DOUBLE) / 10000 AS last_casual_share
+  FROM ends
+)
+SELECT *, round(last_casual_share - first_casual_share, 4) AS share_change FROM shares
+"""

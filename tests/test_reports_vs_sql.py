@@ -25,6 +25,7 @@ CASES = [
     (station_reports.top_destinations_per_station, station_reports.TOP_DESTINATIONS_SQL),
     (station_reports.station_daily_net_flow, station_reports.STATION_DAILY_NET_FLOW_SQL),
     (station_reports.station_rebalancing_need, station_reports.STATION_REBALANCING_NEED_SQL),
+    (station_reports.casual_share_trend, station_reports.CASUAL_SHARE_TREND_SQL),
     (station_reports.station_dimension_build, station_reports.STATION_DIMENSION_SQL),
     (station_reports.station_id_name_conflicts, station_reports.STATION_ID_NAME_CONFLICTS_SQL),
     (station_reports.route_stats, station_reports.ROUTE_STATS_SQL),

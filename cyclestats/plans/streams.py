@@ -19,8 +19,8 @@ def _target(spark: SparkSession, name: str) -> st.StreamTarget:
     return st.StreamTarget(sink=f"{base}/sink", checkpoint=f"{base}/checkpoint")
 
 
-def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.trip_stream(spark, data_dir, file_glob="trips.parquet")
+def _source(spark: SparkSession, data_dir: str, delivery_time: bool = False) -> DataFrame:
+    return st.trip_stream(spark, data_dir, file_glob="trips.parquet", delivery_time=delivery_time)
 
 
 def _run(query) -> None:
@@ -37,7 +37,7 @@ def stream_clean_trips_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_by_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream-dedup")
-    _run(st.start_dedup_sink(_source(spark, data_dir), target))
+    _run(st.start_dedup_sink(_source(spark, data_dir, delivery_time=True), target))
     return spark.read.parquet(target.sink)
 
 

@@ -24,18 +24,20 @@ RIDER = "member_casual"
 
 
 def trip_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, delivery_time: bool = False) -> DataFrame:
     """Trip rows as a stream of Parquet files landing in ``folder``, with the fixed schema.
 
     ``file_glob`` restricts the files read (for example ``trips*.parquet``);
-    ``max_files_per_trigger`` bounds the size of one micro-batch.
+    ``max_files_per_trigger`` bounds the size of one micro-batch. With ``delivery_time``
+    each row also carries ``delivered_at``, the modification time of the file it came in.
     """
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*TRIP_COLUMNS)
+    extra = [F.col("_metadata.file_modification_time").alias("delivered_at")] if delivery_time else []
+    return reader.parquet(folder).select(*TRIP_COLUMNS, *extra)
 
 
 @dataclass(frozen=True)
@@ -60,24 +62,22 @@ def start_clean_sink(stream: DataFrame, target: StreamTarget, available_now: boo
 
 
 def dedup_by_ride_id(stream: DataFrame, delay: str = "30 days") -> DataFrame:
-    """Pass each ride id once.
+    """Pass each ride id once; rows without a ride id are dropped.
 
-    Ride ids are remembered until the event-time watermark (latest start seen minus
-    ``delay``) passes their start, so state stays bounded while re-deliveries up to
-    ``delay`` after the first record are still caught. Rows without any time cannot be
-    placed on the event-time axis and are deduplicated in a separate, unexpiring state,
-    which only ever holds such rows.
+    The stream must carry ``delivered_at`` (see :func:`trip_stream`). A ride id is
+    remembered until the delivery-time watermark (latest delivery seen minus ``delay``)
+    passes its first delivery, so the state stays bounded while re-deliveries and corrected
+    records arriving up to ``delay`` later are still caught. Delivery time is never NULL,
+    unlike trip times, so every row takes part.
     """
-    rows = stream.filter(F.col("ride_id").isNotNull()).withColumn(
-        "_event_time", event_time(F.coalesce(F.col("started_at"), F.col("ended_at")))
-    )
-    timed = (
-        rows.filter(F.col("_event_time").isNotNull())
-        .withWatermark("_event_time", delay)
+    if "delivered_at" not in stream.columns:
+        raise ValueError("dedup needs the delivery time: use trip_stream(..., delivery_time=True)")
+    return (
+        stream.filter(F.col("ride_id").isNotNull())
+        .withWatermark("delivered_at", delay)
         .dropDuplicatesWithinWatermark(["ride_id"])
+        .select(*TRIP_COLUMNS)
     )
-    untimed = rows.filter(F.col("_event_time").isNull()).dropDuplicates(["ride_id"])
-    return timed.unionByName(untimed).select(*TRIP_COLUMNS)
 
 
 def start_dedup_sink(stream: DataFrame, target: StreamTarget, available_now: bool = True,

@@ -28,7 +28,7 @@ def landing(spark, sf001, tmp_path_factory):
     return root, files
 
 
-def run_in_two_deliveries(spark, landing, start, name):
+def run_in_two_deliveries(spark, landing, start, name, delivery_time=False):
     """Land half the files, run until caught up, stop; land the rest and resume."""
     root, files = landing
     folder = root / f"in-{name}"
@@ -36,7 +36,7 @@ def run_in_two_deliveries(spark, landing, start, name):
     for batch in (files[:2], files[2:]):
         for f in batch:
             spark.read.parquet(f).write.mode("append").parquet(str(folder))
-        q = start(st.trip_stream(spark, str(folder), max_files_per_trigger=1), target)
+        q = start(st.trip_stream(spark, str(folder), max_files_per_trigger=1, delivery_time=delivery_time), target)
         q.awaitTermination()
         assert q.exception() is None
     return target
@@ -81,9 +81,24 @@ def test_rain_impact_matches_batch(spark, sf001, landing):
 
 
 def test_dedup_emits_each_ride_once(spark, sf001, landing):
-    target = run_in_two_deliveries(spark, landing, st.start_dedup_sink, "dedup")
+    target = run_in_two_deliveries(spark, landing, st.start_dedup_sink, "dedup", delivery_time=True)
     out = spark.read.parquet(target.sink)
     trips = load_trips(spark, sf001).filter(F.col("ride_id").isNotNull())
     assert out.count() == trips.select("ride_id").distinct().count()
     assert out.select("ride_id").distinct().count() == out.count()
     assert out.subtract(trips).count() == 0
+
+
+def test_dedup_keeps_rides_without_times(spark, tmp_path):
+    # Invented rows: one ride delivered twice without any time, one corrected later.
+    from tests.rows import seconds_later, trip, trips_df
+    rows = [trip(ride_id="a", started_at=None, ended_at=None), trip(ride_id="a", started_at=None, ended_at=None),
+            trip(ride_id="b"), trip(ride_id="b", ended_at=seconds_later(900)), trip(ride_id=None)]
+    folder = str(tmp_path / "in")
+    target = st.StreamTarget(str(tmp_path / "sink"), str(tmp_path / "ck"))
+    for batch in (rows[:3], rows[3:]):
+        trips_df(spark, batch).write.mode("append").parquet(folder)
+        q = st.start_dedup_sink(st.trip_stream(spark, folder, delivery_time=True), target)
+        q.awaitTermination()
+    out = spark.read.parquet(target.sink).collect()
+    assert sorted(r.ride_id for r in out) == ["a", "b"]

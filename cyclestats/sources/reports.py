@@ -33,9 +33,11 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
     return seen.get["rows"]
 
 
-def write_sample(df: DataFrame, path: str, n: int = 100) -> int:
-    """Write at most ``n`` rows as headered CSV (any rows, not a random sample); return
-    the number written."""
-    counted, seen = _counted(df.limit(n).coalesce(1))
+def write_sample(df: DataFrame, path: str, n: int = 100, order_by: list[str] | None = None) -> int:
+    """Write at most ``n`` rows as headered CSV and return the number written. Without
+    ``order_by`` any ``n`` rows are taken (the scan stops early); with it, the first ``n``
+    in that order (a per-partition top-n merged once), so the sample is reproducible."""
+    head = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+    counted, seen = _counted(head.coalesce(1))
     counted.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return seen.get["rows"]

@@ -122,3 +122,11 @@ def test_weather_csv_inference(spark, tmp_path):
     rows = read_weather_csv(spark, f"{tmp_path}/w.csv").collect()
     assert rows[0].asDict() == dict(year=2024, month=10, day=7, hour=12, temp=10.5, prcp=0.0, wspd=3.0)
     assert rows[1].temp is None and rows[1].prcp is None
+
+
+def test_ordered_sample_is_reproducible(spark, tmp_path):
+    from cyclestats.sources.reports import write_sample
+    df = spark.range(1000).selectExpr("id", "cast(id % 7 as string) AS k").repartition(8)
+    assert write_sample(df, f"{tmp_path}/s", n=5, order_by=["id"]) == 5
+    back = spark.read.option("header", True).csv(f"{tmp_path}/s").collect()
+    assert [int(r.id) for r in back] == [0, 1, 2, 3, 4]

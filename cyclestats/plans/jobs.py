@@ -134,14 +134,20 @@ def split_clean_and_quarantine(trips: DataFrame, clean_path: str, quarantine_pat
 def upsert_monthly_deliveries(spark: SparkSession, clean: DataFrame, table_dir: str) -> DataFrame:
     """Merge clean trips into a ride-keyed table one calendar month of starts at a time.
 
-    Each merged version is written as its own Parquet folder under ``table_dir``; the next
-    merge reads it back, which keeps every step's lineage short.
+    Each month is selected with a half-open range on ``started_at``, which reaches the
+    Parquet scan, so row groups of other months are skipped by their statistics. Each
+    merged version is written as its own Parquet folder under ``table_dir``; the next merge
+    reads it back, which keeps every step's lineage short.
     """
-    month = F.date_format("started_at", "yyyy-MM")
-    months = [r[0] for r in clean.select(month.alias("m")).distinct().orderBy("m").collect()]
+    first_days = [r[0] for r in clean.select(F.trunc(F.to_date("started_at"), "month").alias("m"))
+                  .distinct().orderBy("m").collect()]
     current = None
-    for i, m in enumerate(months):
-        merged = merge_by_ride_id(current, clean.filter(month == m))
+    for i, first_day in enumerate(first_days):
+        start = F.make_timestamp_ntz(F.lit(first_day.year), F.lit(first_day.month), F.lit(1),
+                                     F.lit(0), F.lit(0), F.lit(0))
+        batch = clean.filter((F.col("started_at") >= start)
+                             & (F.col("started_at") < F.timestamp_add("MONTH", F.lit(1), start)))
+        merged = merge_by_ride_id(current, batch)
         path = f"{table_dir}/version={i:04d}"
         merged.write.mode("overwrite").parquet(path)
         current = spark.read.parquet(path)

@@ -18,7 +18,7 @@ from cyclestats.operators.features import with_features
 from cyclestats.plans.inputs import load_clean, load_featured, load_trips, load_weather
 from cyclestats.schemas import FEATURED_COLUMNS, TRIP_COLUMNS
 from cyclestats.sources import reports as sink
-from cyclestats.sources.tables import merge_by_ride_id, read_featured_table, write_featured_table
+from cyclestats.sources.tables import read_featured_table, upsert_rides, write_featured_table
 from cyclestats.sources.trip_csv import read_trip_csv, write_trip_csv
 from cyclestats.storage import run_dir
 
@@ -135,25 +135,21 @@ def upsert_monthly_deliveries(spark: SparkSession, clean: DataFrame, table_dir:
     """Merge clean trips into a ride-keyed table one calendar month of starts at a time.
 
     Each month is selected with a half-open range on ``started_at``, which reaches the
-    Parquet scan, so row groups of other months are skipped by their statistics. Each
-    merged version is written as its own Parquet folder under ``table_dir``; the next merge
-    reads it back, which keeps every step's lineage short.
+    Parquet scan, so row groups of other months are skipped by their statistics. Each merge
+    rewrites only the table partitions the month touches (see :func:`upsert_rides`).
     """
     first_days = [r[0] for r in clean.select(F.trunc(F.to_date("started_at"), "month").alias("m"))
                   .distinct().orderBy("m").collect()]
-    current = None
+    table = f"{table_dir}/rides"
     for i, first_day in enumerate(first_days):
         start = F.make_timestamp_ntz(F.lit(first_day.year), F.lit(first_day.month), F.lit(1),
                                      F.lit(0), F.lit(0), F.lit(0))
         batch = clean.filter((F.col("started_at") >= start)
                              & (F.col("started_at") < F.timestamp_add("MONTH", F.lit(1), start)))
-        merged = merge_by_ride_id(current, batch)
-        path = f"{table_dir}/version={i:04d}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
-    if current is None:
+        upsert_rides(spark, batch, table, f"{table_dir}/staging/batch={i:04d}", first_day)
+    if not first_days:
         return clean.limit(0)
-    return current.select(*TRIP_COLUMNS)
+    return spark.read.parquet(table).select(*TRIP_COLUMNS)
 
 
 # Plans over the tables of a data folder.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestats.schemas import TRIP_COLUMNS
+from cyclestats.sources.files import path_exists
 
 
 # Bytes of input per write task for full-table rewrites.
@@ -72,3 +73,42 @@ def merge_by_ride_id(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Insert new ride ids and update existing ones from ``batch``."""
     combined = batch if current is None else current.unionByName(batch)
     return latest_per_ride(combined)
+
+
+def upsert_rides(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str,
+                 batch_month) -> None:
+    """Merge ``batch`` into the ride-keyed Parquet table at ``table_path``, rewriting only
+    the partitions it touches.
+
+    The table is partitioned by ``home_month``, the month a ride was first merged in, which
+    never changes afterwards, so a ride's record always lives in one partition. A batch
+    touches its own month (new rides) and the home months of rides it already holds, found
+    by a semi-join on the ride id column alone. Those partitions are recomputed with the
+    winning record per ride, staged under ``staging_path`` (a job must not overwrite the
+    files it reads), and replaced by dynamic partition overwrite; all other partitions stay
+    as they are. Applying a batch twice changes nothing.
+    """
+    best = latest_per_ride(batch)
+    new_home = F.lit(batch_month).cast("date")
+    if not path_exists(spark, table_path):
+        staged = best.withColumn("home_month", new_home)
+    else:
+        table = spark.read.parquet(table_path)
+        homes = table.select("ride_id", "home_month").join(best.select("ride_id"), "ride_id", "left_semi")
+        months = {r[0] for r in homes.select("home_month").distinct().collect()} | {batch_month}
+        affected = table.filter(F.col("home_month").isin(sorted(months)))
+        incoming = best.join(homes, "ride_id", "left").withColumn(
+            "home_month", F.coalesce(F.col("home_month"), new_home)
+        )
+        merged = affected.unionByName(incoming)
+        winners = merged.groupBy("ride_id", "home_month").agg(F.max(F.struct(*_WINNER_ORDER)).alias("w"))
+        staged = winners.select("ride_id", *[F.col(f"w.{c}").alias(c) for c in _WINNER_ORDER], "home_month")
+    staged.select(*TRIP_COLUMNS, "home_month").write.mode("overwrite").parquet(staging_path)
+    (
+        spark.read.parquet(staging_path)
+        .repartition("home_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("home_month")
+        .parquet(table_path)
+    )

@@ -108,3 +108,22 @@ def test_report_jobs_write_what_they_return(spark, sf001):
     assert same_rows(written, weather_reports.temperature_impact_report(spark, sf001))
     assert " Vrlo toplo (>=20°C)" in {r.temp_category for r in written.collect()}
     assert same_rows(jobs.route_job(spark, sf001), station_reports.route_report(spark, sf001))
+
+
+def test_upsert_rewrites_only_touched_months(spark, tmp_path):
+    import datetime as dt
+    from cyclestats.sources.tables import upsert_rides
+    from tests.rows import trip
+    sep = dt.datetime(2024, 9, 10, 8, 0)
+    oct_ = dt.datetime(2024, 10, 10, 8, 0)
+    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    first = [trip(ride_id="a", started_at=sep, ended_at=sep + dt.timedelta(minutes=5)),
+             trip(ride_id="b", started_at=sep, ended_at=sep + dt.timedelta(minutes=5))]
+    upsert_rides(spark, trips_df(spark, first), table, f"{staging}/0", dt.date(2024, 9, 1))
+    # A correction of "a" (later end, start moved to October) and a new ride "c".
+    second = [trip(ride_id="a", started_at=oct_, ended_at=oct_ + dt.timedelta(minutes=9)),
+              trip(ride_id="c", started_at=oct_, ended_at=oct_ + dt.timedelta(minutes=5))]
+    upsert_rides(spark, trips_df(spark, second), table, f"{staging}/1", dt.date(2024, 10, 1))
+    upsert_rides(spark, trips_df(spark, second), table, f"{staging}/2", dt.date(2024, 10, 1))
+    rows = {r.ride_id: (r.started_at, str(r.home_month)) for r in spark.read.parquet(table).collect()}
+    assert rows == {"a": (oct_, "2024-09-01"), "b": (sep, "2024-09-01"), "c": (oct_, "2024-10-01")}

@@ -87,6 +87,11 @@ def route_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.top_routes(route_stats(spark, data_dir), SETTINGS.top_routes)
 
 
+def top_ten_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest named routes with at least 100 rides (the route report's preview)."""
+    return routes.top_routes(route_stats(spark, data_dir), 10)
+
+
 def route_stats_exact_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route statistics with the exact lower median."""
     return routes.route_stats(
@@ -229,6 +234,8 @@ ROUTE_STATS_EXACT_MEDIAN_SQL = ROUTE_STATS_SQL
 
 ROUTE_REPORT_SQL = ROUTE_STATS_SQL + " ORDER BY total_rides DESC, route_name LIMIT 100"
 
+TOP_TEN_ROUTES_SQL = ROUTE_STATS_SQL + " ORDER BY total_rides DESC, route_name LIMIT 10"
+
 ROUTE_STATS_BY_ID_SQL = FEATURED_TRIPS_SQL + _ROUTE_BODY.format(
     head="start_station_id, end_station_id", a="start_station_id", b="end_station_id",
 )

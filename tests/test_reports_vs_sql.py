@@ -31,6 +31,7 @@ CASES = [
     (station_reports.route_stats, station_reports.ROUTE_STATS_SQL),
     (station_reports.route_stats_exact_median, station_reports.ROUTE_STATS_EXACT_MEDIAN_SQL),
     (station_reports.route_report, station_reports.ROUTE_REPORT_SQL),
+    (station_reports.top_ten_routes, station_reports.TOP_TEN_ROUTES_SQL),
     (station_reports.route_stats_by_id, station_reports.ROUTE_STATS_BY_ID_SQL),
     (weather_reports.weather_prepared, weather_reports.WEATHER_PREPARED_SQL),
     (weather_reports.weather_prepared_local_period, weather_reports.WEATHER_PREPARED_LOCAL_PERIOD_SQL),

@@ -18,6 +18,7 @@ from cyclestats.operators.features import with_features
 from cyclestats.operators.usage import minutes_h
 from cyclestats.operators.weather import broadcast_if_small, row_bound
 from cyclestats.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from cyclestats.sources.trip_csv import CSV_READ_OPTIONS
 from cyclestats.streaming.sinks import read_upserts, upsert_writer
 
 RIDER = "member_casual"
@@ -40,6 +41,18 @@ def trip_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return reader.parquet(folder).select(*TRIP_COLUMNS, *extra)
 
 
+def trip_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                    delivery_time: bool = False) -> DataFrame:
+    """Trip rows as a stream of headered CSV exports (``*.csv``, case-sensitive) landing in
+    ``folder``, parsed exactly as the batch reader parses them: fixed schema, bad fields
+    NULL, short rows padded, extra fields dropped."""
+    reader = spark.readStream.schema(TRIP_SCHEMA).options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    extra = [F.col("_metadata.file_modification_time").alias("delivered_at")] if delivery_time else []
+    return reader.csv(folder).select(*TRIP_COLUMNS, *extra)
+
+
 @dataclass(frozen=True)
 class StreamTarget:
     """Where a streaming job writes its result and keeps its checkpoint."""

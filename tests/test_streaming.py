@@ -1,5 +1,8 @@
 """Streaming jobs stop and resume without loss or repeats, and end at the batch result."""
 
+import os
+import shutil
+
 import pytest
 
 from tests.compare import same_rows
@@ -102,3 +105,23 @@ def test_dedup_keeps_rides_without_times(spark, tmp_path):
         q.awaitTermination()
     out = spark.read.parquet(target.sink).collect()
     assert sorted(r.ride_id for r in out) == ["a", "b"]
+
+
+def test_csv_exports_stream_into_the_clean_sink(spark, sf0001, tmp_path):
+    from cyclestats.operators.cleaning import clean_trips
+    from cyclestats.sources.trip_csv import read_trip_csv, write_trip_csv
+    trips = load_trips(spark, sf0001)
+    staged = str(tmp_path / "staged")
+    write_trip_csv(trips.repartition(3), staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".csv"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    target = st.StreamTarget(str(tmp_path / "sink"), str(tmp_path / "ck"))
+    for chunk in (files[:1], files[1:]):
+        for f in chunk:
+            shutil.copy(os.path.join(staged, f), landing / f)
+        q = st.start_clean_sink(st.trip_csv_stream(spark, str(landing), max_files_per_trigger=1), target)
+        q.awaitTermination()
+    want = clean_trips(read_trip_csv(spark, f"{staged}/*.csv"))
+    assert same_rows(spark.read.parquet(target.sink), want)
+    assert same_rows(want, clean_trips(trips))

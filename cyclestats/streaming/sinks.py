@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclestats.sources.files import path_exists
+
 
 def upsert_writer(path: str):
     """A ``foreachBatch`` function writing each batch's changed rows to ``path/batch=N``.
@@ -18,14 +20,14 @@ def upsert_writer(path: str):
     return write
 
 
-def read_upserts(spark: SparkSession, path: str, keys: list[str], schema_hint: DataFrame | None = None) -> DataFrame:
-    """The current value of every key: its row from the latest batch that changed it."""
-    try:
-        rows = spark.read.parquet(path)
-    except Exception:
-        if schema_hint is None:
-            raise
-        return schema_hint.limit(0)
+def read_upserts(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The current value of every key: its row from the latest batch that changed it.
+
+    Raises ``FileNotFoundError`` when no batch has been written yet.
+    """
+    if not path_exists(spark, path):
+        raise FileNotFoundError(f"no streaming batch has been written to {path} yet")
+    rows = spark.read.parquet(path)
     values = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch")).alias("v")

@@ -130,3 +130,25 @@ def test_ordered_sample_is_reproducible(spark, tmp_path):
     assert write_sample(df, f"{tmp_path}/s", n=5, order_by=["id"]) == 5
     back = spark.read.option("header", True).csv(f"{tmp_path}/s").collect()
     assert [int(r.id) for r in back] == [0, 1, 2, 3, 4]
+
+
+def test_header_check_with_files_split_across_tasks(spark, tmp_path):
+    root = f"{tmp_path}/big"
+    lines = [HEADER] + [GOOD.replace("r1", f"r{i}") for i in range(3000)] + ["", ""]
+    write(f"{root}/big.csv", lines)
+    write(f"{root}/bad.csv", [GOOD] + [GOOD] * 500)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        assert spark.read.text(f"{root}/big.csv").rdd.getNumPartitions() > 4
+        got = {r.file_name: (r.header_ok, r.data_rows) for r in check_trip_csv_headers(spark, root).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {"big.csv": (True, 3000), "bad.csv": (False, 500)}
+
+
+def test_run_folders_are_fresh_and_under_the_checkpoint_dir(spark):
+    from cyclestats.storage import checkpoint_root, run_dir
+    root = checkpoint_root(spark)
+    a, b = run_dir(spark, "x"), run_dir(spark, "x")
+    assert a != b and a.startswith(root) and b.startswith(root)

@@ -68,10 +68,7 @@ def read_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # A time field: date, 'T' or space, time with optional fraction, optional 'Z' or offset.
-_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})([T ])(\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
-)
+_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def parse_export_time(text: Column, zone: str = NEW_YORK) -> Column:
@@ -81,21 +78,25 @@ def parse_export_time(text: Column, zone: str = NEW_YORK) -> Column:
     ``yyyy-MM-ddTHH:mm:ss[.fraction]`` followed by ``Z`` or an offset such as ``+02:00`` is
     an instant and becomes its wall-clock time in ``zone``. Anything else, including
     impossible dates, is NULL.
-    """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_PATTERN, i)
 
+    One regular expression validates the shape and captures the zone suffix; the date and
+    time fields sit at fixed positions and are cut out with ``substring``.
+    """
+    offset = F.regexp_extract(text, _TIME_PATTERN, 2)
     matched = text.rlike(_TIME_PATTERN)
-    sep, offset = part(4), part(8)
+    seconds_len = F.length(text) - F.length(offset) - F.lit(17)
     local = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(5).cast("int"), part(6).cast("int"), part(7).cast("decimal(16,6)"),
+        F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
+        F.substring(text, 9, 2).cast("int"), F.substring(text, 12, 2).cast("int"),
+        F.substring(text, 15, 2).cast("int"),
+        F.substring(text, F.lit(18), seconds_len).cast("decimal(16,6)"),
     )
+    sep = F.substring(text, 11, 1)
     offset_zone = F.when(offset == "Z", F.lit("UTC")).otherwise(
         F.regexp_replace(offset, r"^([+-]\d{2})(\d{2})$", "$1:$2")
     )
     plain = matched & (sep == " ") & (offset == "")
-    instant = matched & (offset != "")
+    instant = matched & (sep == "T") & (offset != "")
     return (
         F.when(plain, local)
         .when(instant, F.convert_timezone(offset_zone, F.lit(zone), local))

@@ -53,7 +53,8 @@ def test_zoned_times(spark, tmp_path):
     lines = [HEADER,
              "z1,classic_bike,2024-10-07T12:00:00Z,2024-10-07 08:10:00,A,1,B,2,40.7,-74.0,40.7,-74.0,member",
              "z2,classic_bike,2024-10-07T14:00:00.5+02:00,2024-10-07T08:10:00,A,1,B,2,40.7,-74.0,40.7,-74.0,member",
-             "z3,classic_bike,N/A,2024-10-32 00:00:00,A,1,B,2,40.7,-74.0,40.7,-74.0,member"]
+             "z3,classic_bike,N/A,2024-10-32 00:00:00,A,1,B,2,40.7,-74.0,40.7,-74.0,member",
+             "z4,classic_bike,2024-10-07 12:00:00Z,2024-10-07T14:00:00-0400,A,1,B,2,40.7,-74.0,40.7,-74.0,member"]
     write(f"{tmp_path}/z.csv", lines)
     rows = {r.ride_id: r for r in read_trip_csv_zoned(spark, f"{tmp_path}/z.csv").collect()}
     assert rows["z1"].started_at == dt.datetime(2024, 10, 7, 8, 0)
@@ -61,6 +62,7 @@ def test_zoned_times(spark, tmp_path):
     assert rows["z2"].started_at == dt.datetime(2024, 10, 7, 8, 0, 0, 500000)
     assert rows["z2"].ended_at is None
     assert (rows["z3"].started_at, rows["z3"].ended_at) == (None, None)
+    assert (rows["z4"].started_at, rows["z4"].ended_at) == (None, dt.datetime(2024, 10, 7, 14, 0))
     plain = {r.ride_id: r.started_at for r in read_trip_csv(spark, f"{tmp_path}/z.csv").collect()}
     assert plain["z1"] is None
 

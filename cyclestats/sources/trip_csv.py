@@ -8,8 +8,6 @@ empty lines are skipped. Quotes follow RFC 4180 (a quote inside a field is doubl
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
@@ -128,28 +126,29 @@ def check_trip_csv_headers(spark: SparkSession, root: str) -> DataFrame:
     """
     root_uri = qualified(spark, root)
     files = list_files(spark, root, ".csv", recursive=True)
-    listed = spark.createDataFrame([(p,) for p in files], "path string")
+    listed = spark.createDataFrame(files, "uri string, path string")
     expected = ",".join(TRIP_COLUMNS)
     lines = (
         spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
         .text(root)
         .select(
             "value",
-            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
         )
     )
-    per_file = lines.groupBy("path").agg(
+    per_file = lines.groupBy("uri").agg(
         F.min_by("value", F.when(F.col("block") == 0, F.col("pos"))).alias("first_line"),
         F.count_if(F.length("value") > 0).alias("non_empty"),
     )
     normalized = F.array_join(
         F.transform(F.split(F.col("first_line"), ",", -1), lambda x: F.lower(F.trim(x))), ","
     )
-    prefix = re.escape(root_uri + "/")
-    return listed.join(per_file, "path", "left").select(
-        F.regexp_replace("path", "^" + prefix, "").alias("file_name"),
+    # Java regex literal quoting, so the folder name is matched as plain text.
+    prefix = "^\\Q" + root_uri + "/\\E"
+    return listed.join(per_file, "uri", "left").select(
+        F.regexp_replace("path", prefix, "").alias("file_name"),
         F.coalesce(normalized == F.lit(expected), F.lit(False)).alias("header_ok"),
         (
             F.coalesce(F.col("non_empty"), F.lit(0))

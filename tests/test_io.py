@@ -154,3 +154,10 @@ def test_run_folders_are_fresh_and_under_the_checkpoint_dir(spark):
     root = checkpoint_root(spark)
     a, b = run_dir(spark, "x"), run_dir(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_header_check_names_files_under_awkward_folders(spark, tmp_path):
+    root = f"{tmp_path}/in (v2)+x"
+    write(f"{root}/sub dir/a.csv", [HEADER, GOOD])
+    got = {r.file_name: (r.header_ok, r.data_rows) for r in check_trip_csv_headers(spark, root).collect()}
+    assert got == {"sub dir/a.csv": (True, 1)}

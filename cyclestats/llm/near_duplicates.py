@@ -196,8 +196,9 @@ def _compare(groups: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
         )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Groups grow with the documents, so they are joined the same way at every size.
     return (
-        texts.join(groups, "doc_id")
+        texts.join(groups.hint("merge"), "doc_id")
         .select("doc_id", "text", "group")
         .groupBy("group")
         .applyInArrow(compare, "a long, b long")

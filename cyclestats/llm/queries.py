@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestats.llm.html import extract_main_text
+from cyclestats.llm.language_model import score_texts
 from cyclestats.llm.licenses import find_licenses
 from cyclestats.llm.near_duplicates import near_duplicates as find_near_duplicates
 from cyclestats.llm.packing import pack_documents
@@ -109,6 +110,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a language model of six sevenths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    learned_from = docs.where(~F.coalesce(held_out, F.lit(False)))
+    return score_texts(docs, learned_from).withColumn("held_out", held_out)
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact integer inner product."""
     vectors = _table(spark, data_dir, "embeddings")

@@ -20,12 +20,15 @@ def dedup_rows(trips: DataFrame) -> DataFrame:
 def duplicate_ride_ids(trips: DataFrame) -> DataFrame:
     """Ride ids on more than one row, with the row count and the number of distinct rows.
 
-    Rows are first collapsed to distinct rows with their multiplicity, then grouped by
-    ride id, so a ride id's rows never need to sit together uncompressed.
+    Rows are told apart by two 64-bit hashes of all columns and of which of them are NULL, so
+    only these and the ride id are shuffled. Equal rows are counted together first.
     """
+    others = [F.col(c) for c in TRIP_COLUMNS if c != "ride_id"]
+    absent = [c.isNull() for c in others]
     distinct_rows = (
         trips.filter(F.col("ride_id").isNotNull())
-        .groupBy(*TRIP_COLUMNS)
+        .select("ride_id", F.xxhash64(*others, *absent).alias("a"), F.xxhash64(*absent, *others).alias("b"))
+        .groupBy("ride_id", "a", "b")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return (

@@ -7,6 +7,7 @@ directory. Writes replace the dataset at their path, so a rerun never appends.
 
 from __future__ import annotations
 
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from cyclestats.plans.inputs import load_clean, load_featured, load_trips, load_
 from cyclestats.schemas import FEATURED_COLUMNS, TRIP_COLUMNS
 from cyclestats.sources import reports as sink
 from cyclestats.sources.tables import read_featured_table, upsert_rides, write_featured_table
-from cyclestats.sources.trip_csv import read_trip_csv, write_trip_csv
+from cyclestats.sources.trip_csv import check_trip_csv_headers, read_trip_csv, write_trip_csv
+from cyclestats.sources.weather_csv import read_weather_csv
 from cyclestats.storage import run_dir
 
 REPORT_DATASETS = (
@@ -59,7 +61,8 @@ def report_frames(featured: DataFrame, weather_raw: DataFrame,
     route_rows = routes.route_stats(featured, settings.min_route_rides)
     return {
         "hourly_usage_analysis": usage.hourly_usage(featured),
-        "station_profile_analysis": stations.station_profile(featured, settings.min_station_rides),
+        "station_profile_analysis": stations.station_profile(featured, settings.min_station_rides)
+        .orderBy("start_station_name"),
         "route_analysis": routes.top_routes(route_rows, settings.top_routes),
         "round_trip_analysis": usage.round_trip_summary(featured),
         "weather_prepared": prepared.orderBy("ts_join_key"),
@@ -76,7 +79,8 @@ def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, o
 
     Featured trips are written once as a date-partitioned Parquet table and every report
     reads that table, so the raw export is scanned for cleaning only, and a lost executor
-    costs a re-read of Parquet rather than a recomputation. Returns one row per written
+    costs a re-read of Parquet rather than a recomputation. A rerun replaces everything that
+    an earlier one wrote to the same folder. Returns one row per written
     dataset with the number of data rows in it. With ``show_previews`` the ten busiest
     routes, the ten stations with the highest round-trip share and the ten busiest stations
     are printed from the written reports.
@@ -86,7 +90,7 @@ def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, o
     counts = [("cleaned_sample", sink.write_sample(clean.select(*TRIP_COLUMNS), f"{out_dir}/cleaned_sample",
                                                    settings.sample_rows))]
     table = f"{out_dir}/_featured_trips"
-    write_featured_table(with_features(clean), table)
+    write_featured_table(with_features(clean), table, replace_all=True)
     featured = read_featured_table(spark, table).select(*FEATURED_COLUMNS)
     counts.append(("cleaned_with_features",
                    sink.write_sample(featured, f"{out_dir}/cleaned_with_features", settings.sample_rows)))
@@ -96,6 +100,33 @@ def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, o
     return spark.createDataFrame(counts, "dataset string, row_count bigint")
 
 
+def run_reports_from_files(spark: SparkSession, trip_folder: str, weather_csv: str, out_dir: str,
+                           **settings) -> DataFrame:
+    """The whole run over the ``*.csv`` trip exports directly in ``trip_folder`` and a weather
+    CSV, written under ``out_dir``.
+
+    Files whose header isn't that of a trip export are skipped with a warning that names them.
+    Without a single trip row the run stops before it writes anything. Returns each dataset's
+    number of rows and the sum of its ``total_rides`` (NULL where it has no such column).
+    """
+    checks = check_trip_csv_headers(spark, trip_folder).where(~F.contains("file_name", F.lit("/")))
+    valid, skipped = [], []
+    for row in checks.orderBy("file_name").toLocalIterator():
+        (valid if row.header_ok else skipped).append(row.file_name)
+    if skipped:
+        warnings.warn(f"skipped files without a trip header: {', '.join(skipped)}", stacklevel=2)
+    if not valid:
+        raise cleaning.EmptyInputError(f"no trip export with a valid header in {trip_folder}")
+    trips = read_trip_csv(spark, [f"{trip_folder.rstrip('/')}/{name}" for name in valid])
+    counts = run_reports(spark, trips, read_weather_csv(spark, weather_csv), out_dir, **settings)
+    rides = [
+        (name, spark.read.options(**CSV_READ_BACK).csv(f"{out_dir}/{name}")
+         .agg(F.coalesce(F.sum(F.col("total_rides").cast("long")), F.lit(0))).first()[0])
+        for name in REPORT_DATASETS if name != "weather_prepared"
+    ]
+    return counts.join(spark.createDataFrame(rides, "dataset string, total_rides bigint"), "dataset", "left")
+
+
 def show_report_previews(spark: SparkSession, out_dir: str, settings: ReportSettings = ReportSettings()) -> None:
     """Print the previews of a written run, read back from its small report files."""
     def read(name: str) -> DataFrame:
@@ -141,12 +172,12 @@ def upsert_monthly_deliveries(spark: SparkSession, clean: DataFrame, table_dir:
     first_days = [r[0] for r in clean.select(F.trunc(F.to_date("started_at"), "month").alias("m"))
                   .distinct().orderBy("m").collect()]
     table = f"{table_dir}/rides"
-    for i, first_day in enumerate(first_days):
+    for first_day in first_days:
         start = F.make_timestamp_ntz(F.lit(first_day.year), F.lit(first_day.month), F.lit(1),
                                      F.lit(0), F.lit(0), F.lit(0))
         batch = clean.filter((F.col("started_at") >= start)
                              & (F.col("started_at") < F.timestamp_add("MONTH", F.lit(1), start)))
-        upsert_rides(spark, batch, table, f"{table_dir}/staging/batch={i:04d}", first_day)
+        upsert_rides(spark, batch, table, first_day)
     if not first_days:
         return clean.limit(0)
     return spark.read.parquet(table).select(*TRIP_COLUMNS)
@@ -222,10 +253,13 @@ def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # folder, print the previews the report promises, and return what was written.
 
 
-def written_report(spark: SparkSession, frame: DataFrame, name: str, previews=()) -> DataFrame:
+def written_report(spark: SparkSession, frame: DataFrame, name: str, previews=(),
+                   out_dir: str | None = None) -> DataFrame:
     """Write ``frame`` as the single-file CSV dataset ``name`` and read it back with the
-    report's own schema (so the result is exactly what a reader of the file gets)."""
-    path = f"{run_dir(spark, name)}/{name}"
+    report's own schema (so the result is exactly what a reader of the file gets).
+
+    It replaces the dataset of that name in ``out_dir``, by default a fresh folder."""
+    path = f"{out_dir or run_dir(spark, name)}/{name}"
     sink.write_report(frame, path)
     written = spark.read.schema(frame.schema).options(**CSV_READ_BACK).csv(path)
     for preview in previews:
@@ -236,48 +270,54 @@ def written_report(spark: SparkSession, frame: DataFrame, name: str, previews=()
 CSV_READ_BACK = {"header": "true", "quote": '"', "escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 
 
-def hourly_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_usage_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """hourly_usage_analysis: rides and duration by day type, rider type and hour."""
-    return written_report(spark, usage.hourly_usage(load_featured(spark, data_dir)), "hourly_usage_analysis")
+    return written_report(spark, usage.hourly_usage(load_featured(spark, data_dir)), "hourly_usage_analysis",
+                          out_dir=out_dir)
 
 
-def station_profile_job(spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
+def station_profile_job(spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings(),
+                        out_dir: str | None = None) -> DataFrame:
     """station_profile_analysis, with the top ten by round-trip share and by departures shown."""
     profile = stations.station_profile(load_featured(spark, data_dir), settings.min_station_rides)
-    return written_report(spark, profile, "station_profile_analysis", previews=(
+    profile = profile.orderBy("start_station_name")
+    return written_report(spark, profile, "station_profile_analysis", out_dir=out_dir, previews=(
         lambda df: stations.top_k(df, "round_trip_ratio", "start_station_name", settings.top_stations),
         lambda df: stations.top_k(df, "total_rides", "start_station_name", settings.top_stations),
     ))
 
 
-def route_job(spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
+def route_job(spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings(),
+              out_dir: str | None = None) -> DataFrame:
     """route_analysis: the busiest routes, with the first ten shown."""
     rows = routes.top_routes(routes.route_stats(load_featured(spark, data_dir), settings.min_route_rides),
                              settings.top_routes)
-    return written_report(spark, rows, "route_analysis", previews=(lambda df: df.limit(10),))
+    return written_report(spark, rows, "route_analysis", previews=(lambda df: df.limit(10),), out_dir=out_dir)
 
 
-def round_trip_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def round_trip_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """round_trip_analysis: round trips by rider type and bike type."""
-    return written_report(spark, usage.round_trip_summary(load_featured(spark, data_dir)), "round_trip_analysis")
+    return written_report(spark, usage.round_trip_summary(load_featured(spark, data_dir)), "round_trip_analysis",
+                          out_dir=out_dir)
 
 
 def prepare_weather_job(spark: SparkSession, weather_raw: DataFrame,
-                        settings: WeatherSettings = WeatherSettings()) -> DataFrame:
+                        settings: WeatherSettings = WeatherSettings(), out_dir: str | None = None) -> DataFrame:
     """weather_prepared: hourly weather keyed by New York hour, with its categories."""
     return written_report(spark, weather.prepare_weather(weather_raw, settings).orderBy("ts_join_key"),
-                          "weather_prepared")
+                          "weather_prepared", out_dir=out_dir)
 
 
-def rain_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_impact_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """rain_impact_analysis: rides in dry and rainy hours by day type and rider type."""
     prepared = weather.prepare_weather(load_weather(spark, data_dir))
     joined = weather.attach_weather(load_featured(spark, data_dir), prepared)
-    return written_report(spark, impact.condition_impact(joined, "rain_condition"), "rain_impact_analysis")
+    return written_report(spark, impact.condition_impact(joined, "rain_condition"), "rain_impact_analysis",
+                          out_dir=out_dir)
 
 
-def temperature_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_impact_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """temperature_analysis: rides by temperature band and rider type."""
     prepared = weather.prepare_weather(load_weather(spark, data_dir))
     joined = weather.attach_weather(load_featured(spark, data_dir), prepared)
-    return written_report(spark, impact.temperature_impact(joined), "temperature_analysis")
+    return written_report(spark, impact.temperature_impact(joined), "temperature_analysis", out_dir=out_dir)

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclestats.plans.inputs import FEATURED_TRIPS_SQL
+from cyclestats.plans.inputs import FEATURED_TRIPS_SQL, table_path
 from cyclestats.plans.weather_reports import prepared_weather
+from cyclestats.sources.files import is_folder
 from cyclestats.storage import run_dir
 from cyclestats.streaming import trips as st
 
@@ -19,8 +20,12 @@ def _target(spark: SparkSession, name: str) -> st.StreamTarget:
     return st.StreamTarget(sink=f"{base}/sink", checkpoint=f"{base}/checkpoint")
 
 
-def _source(spark: SparkSession, data_dir: str, delivery_time: bool = False) -> DataFrame:
-    return st.trip_stream(spark, data_dir, file_glob="trips.parquet", delivery_time=delivery_time)
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table as a stream, whether it is a folder of part files or a single file."""
+    table = table_path(data_dir, "trips")
+    if is_folder(spark, table):
+        return st.trip_stream(spark, table)
+    return st.trip_stream(spark, data_dir, file_glob="trips.parquet")
 
 
 def _run(query) -> None:
@@ -37,7 +42,7 @@ def stream_clean_trips_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_by_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream-dedup")
-    _run(st.start_dedup_sink(_source(spark, data_dir, delivery_time=True), target))
+    _run(st.start_dedup_sink(_source(spark, data_dir), target))
     return spark.read.parquet(target.sink)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cyclestats.sources.trip_csv import CSV_WRITE_OPTIONS, WRITE_TIME_FORMAT
 
-JSON_WRITE_OPTIONS = {"timestampNTZFormat": WRITE_TIME_FORMAT}
+# Every object names every column, also where the value is NULL.
+JSON_WRITE_OPTIONS = {"timestampNTZFormat": WRITE_TIME_FORMAT, "ignoreNullFields": "false"}
 
 
 def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -20,8 +21,9 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
 def write_report(df: DataFrame, path: str, fmt: str = "csv") -> int:
     """Write a small report as a single file (CSV with header, or JSON lines), replacing
     the dataset at ``path``, and return the number of rows written (observed during the
-    write). ``coalesce(1)`` keeps the report's sort order; it is meant for aggregated
-    reports only, never for trip-level data."""
+    write). Meant for aggregated reports only, never for trip-level data. Sort the report
+    first: the sort's exchange keeps the aggregation before it parallel, while a bare
+    aggregate would run in the single writing task."""
     counted, seen = _counted(df.coalesce(1))
     writer = counted.write.mode("overwrite")
     if fmt == "csv":

@@ -7,9 +7,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from cyclestats.schemas import TRIP_COLUMNS
-from cyclestats.sources.files import path_exists
+from cyclestats.operators.features import with_features
+from cyclestats.schemas import TRIP_COLUMNS, TRIP_SCHEMA
+from cyclestats.sources.files import delete_folder, path_exists
+from cyclestats.storage import run_dir
 
 
 # Bytes of input per write task for full-table rewrites.
@@ -25,7 +28,8 @@ def estimated_partitions(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -
     return max(parts, df.sparkSession.sparkContext.defaultParallelism)
 
 
-def write_featured_table(featured: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> None:
+def write_featured_table(featured: DataFrame, path: str, max_records_per_file: int = 5_000_000,
+                         replace_all: bool = False) -> None:
     """Write featured trips as Parquet partitioned by ``start_date``.
 
     Rows are range-partitioned on (start_date, started_at) before the write: every task
@@ -34,13 +38,14 @@ def write_featured_table(featured: DataFrame, path: str, max_records_per_file: i
     day to one task). The number of ranges follows the input size (about 256 MB each).
     Files are capped at ``max_records_per_file`` rows. Dynamic partition
     overwrite replaces only the dates present in ``featured``, so a rerun of one day's
-    input rewrites that day and leaves the rest of the table alone.
+    input rewrites that day and leaves the rest of the table alone. With ``replace_all``
+    the table holds nothing but ``featured`` afterwards.
     """
     dated = featured.withColumn("start_date", F.to_date("started_at"))
     (
         dated.repartitionByRange(estimated_partitions(dated), "start_date", "started_at")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .option("maxRecordsPerFile", str(max_records_per_file))
         .partitionBy("start_date")
         .parquet(path)
@@ -48,8 +53,11 @@ def write_featured_table(featured: DataFrame, path: str, max_records_per_file: i
 
 
 def read_featured_table(spark: SparkSession, path: str) -> DataFrame:
-    """The featured table; filters on ``start_date`` prune whole partitions."""
-    return spark.read.parquet(path)
+    """The featured table; filters on ``start_date`` prune whole partitions. A table written
+    from no trips has no rows."""
+    featured = with_features(spark.createDataFrame([], TRIP_SCHEMA)).schema
+    schema = StructType([*featured, StructField("start_date", DateType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 # Order in which a newer record of a ride wins: the latest ended_at, then the greatest
@@ -75,8 +83,7 @@ def merge_by_ride_id(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest_per_ride(combined)
 
 
-def upsert_rides(spark: SparkSession, batch: DataFrame, table_path: str, staging_path: str,
-                 batch_month) -> None:
+def upsert_rides(spark: SparkSession, batch: DataFrame, table_path: str, batch_month) -> None:
     """Merge ``batch`` into the ride-keyed Parquet table at ``table_path``, rewriting only
     the partitions it touches.
 
@@ -84,10 +91,11 @@ def upsert_rides(spark: SparkSession, batch: DataFrame, table_path: str, staging
     never changes afterwards, so a ride's record always lives in one partition. A batch
     touches its own month (new rides) and the home months of rides it already holds, found
     by a semi-join on the ride id column alone. Those partitions are recomputed with the
-    winning record per ride, staged under ``staging_path`` (a job must not overwrite the
-    files it reads), and replaced by dynamic partition overwrite; all other partitions stay
-    as they are. Applying a batch twice changes nothing.
+    winning record per ride, staged (a job must not overwrite the files it reads), and
+    replaced by dynamic partition overwrite; all other partitions stay as they are. The
+    staged copy is deleted afterwards. Applying a batch twice changes nothing.
     """
+    staging_path = run_dir(spark, "rides-staging")
     best = latest_per_ride(batch)
     new_home = F.lit(batch_month).cast("date")
     if not path_exists(spark, table_path):
@@ -104,11 +112,13 @@ def upsert_rides(spark: SparkSession, batch: DataFrame, table_path: str, staging
         winners = merged.groupBy("ride_id", "home_month").agg(F.max(F.struct(*_WINNER_ORDER)).alias("w"))
         staged = winners.select("ride_id", *[F.col(f"w.{c}").alias(c) for c in _WINNER_ORDER], "home_month")
     staged.select(*TRIP_COLUMNS, "home_month").write.mode("overwrite").parquet(staging_path)
+    rows = spark.read.parquet(staging_path)
+    # The ride id splits a month's trips over several tasks.
     (
-        spark.read.parquet(staging_path)
-        .repartition("home_month")
+        rows.repartition(estimated_partitions(rows), "home_month", "ride_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("home_month")
         .parquet(table_path)
     )
+    delete_folder(spark, staging_path)

@@ -65,8 +65,12 @@ def read_trip_folder(spark: SparkSession, folder: str) -> DataFrame:
     return read_trip_csv(spark, f"{folder.rstrip('/')}/*.csv")
 
 
-# A time field: date, 'T' or space, time with optional fraction, optional 'Z' or offset.
-_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:?\d{2})?$"
+# A time field: date, 'T' or space, time with optional fraction, optional 'Z' or offset of up
+# to 18 hours. Seconds stop at 59, as a 60th would run into the next minute.
+_TIME_PATTERN = (
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:[0-5]\d(\.\d{1,6})?"
+    r"(Z|[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00))?$"
+)
 
 
 def parse_export_time(text: Column, zone: str = NEW_YORK) -> Column:

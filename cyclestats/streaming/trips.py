@@ -25,32 +25,28 @@ RIDER = "member_casual"
 
 
 def trip_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None, delivery_time: bool = False) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip rows as a stream of Parquet files landing in ``folder``, with the fixed schema.
 
     ``file_glob`` restricts the files read (for example ``trips*.parquet``);
-    ``max_files_per_trigger`` bounds the size of one micro-batch. With ``delivery_time``
-    each row also carries ``delivered_at``, the modification time of the file it came in.
+    ``max_files_per_trigger`` bounds the size of one micro-batch.
     """
     reader = spark.readStream.schema(TRIP_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    extra = [F.col("_metadata.file_modification_time").alias("delivered_at")] if delivery_time else []
-    return reader.parquet(folder).select(*TRIP_COLUMNS, *extra)
+    return reader.parquet(folder).select(*TRIP_COLUMNS)
 
 
-def trip_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
-                    delivery_time: bool = False) -> DataFrame:
+def trip_csv_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Trip rows as a stream of headered CSV exports (``*.csv``, case-sensitive) landing in
     ``folder``, parsed exactly as the batch reader parses them: fixed schema, bad fields
     NULL, short rows padded, extra fields dropped."""
     reader = spark.readStream.schema(TRIP_SCHEMA).options(**CSV_READ_OPTIONS).option("pathGlobFilter", "*.csv")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    extra = [F.col("_metadata.file_modification_time").alias("delivered_at")] if delivery_time else []
-    return reader.csv(folder).select(*TRIP_COLUMNS, *extra)
+    return reader.csv(folder).select(*TRIP_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -77,17 +73,15 @@ def start_clean_sink(stream: DataFrame, target: StreamTarget, available_now: boo
 def dedup_by_ride_id(stream: DataFrame, delay: str = "30 days") -> DataFrame:
     """Pass each ride id once; rows without a ride id are dropped.
 
-    The stream must carry ``delivered_at`` (see :func:`trip_stream`). A ride id is
-    remembered until the delivery-time watermark (latest delivery seen minus ``delay``)
-    passes its first delivery, so the state stays bounded while re-deliveries and corrected
-    records arriving up to ``delay`` later are still caught. Delivery time is never NULL,
-    unlike trip times, so every row takes part.
+    A ride id is remembered for ``delay`` after the job first processed it, so the state
+    stays bounded while re-deliveries and corrected records that arrive within it are
+    dropped. Processing time never runs behind the watermark, whatever times the trips or
+    their files carry, so every row takes part.
     """
-    if "delivered_at" not in stream.columns:
-        raise ValueError("dedup needs the delivery time: use trip_stream(..., delivery_time=True)")
     return (
         stream.filter(F.col("ride_id").isNotNull())
-        .withWatermark("delivered_at", delay)
+        .withColumn("processed_at", F.current_timestamp())
+        .withWatermark("processed_at", delay)
         .dropDuplicatesWithinWatermark(["ride_id"])
         .select(*TRIP_COLUMNS)
     )

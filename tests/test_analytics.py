@@ -98,7 +98,7 @@ def test_clusters_separate_distinct_profiles(spark):
 
 
 def test_duration_model_scores_every_trip_once(spark, sf001):
-    rows = {r.model: r for r in analytics.ride_duration_model(spark, sf001).collect()}
+    rows = {r.model: r for r in analytics.ride_duration_errors(spark, sf001).collect()}
     assert set(rows) == {"linear_log_duration", "mean_baseline"}
     model, base = rows["linear_log_duration"], rows["mean_baseline"]
     assert model.test_rows == base.test_rows == load_featured(spark, sf001).count()

@@ -1,5 +1,6 @@
 """Write jobs: full run, JSON export, partitioned table, upsert, quarantine."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -116,14 +117,58 @@ def test_upsert_rewrites_only_touched_months(spark, tmp_path):
     from tests.rows import trip
     sep = dt.datetime(2024, 9, 10, 8, 0)
     oct_ = dt.datetime(2024, 10, 10, 8, 0)
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    table = str(tmp_path / "t")
     first = [trip(ride_id="a", started_at=sep, ended_at=sep + dt.timedelta(minutes=5)),
              trip(ride_id="b", started_at=sep, ended_at=sep + dt.timedelta(minutes=5))]
-    upsert_rides(spark, trips_df(spark, first), table, f"{staging}/0", dt.date(2024, 9, 1))
+    upsert_rides(spark, trips_df(spark, first), table, dt.date(2024, 9, 1))
     # A correction of "a" (later end, start moved to October) and a new ride "c".
     second = [trip(ride_id="a", started_at=oct_, ended_at=oct_ + dt.timedelta(minutes=9)),
               trip(ride_id="c", started_at=oct_, ended_at=oct_ + dt.timedelta(minutes=5))]
-    upsert_rides(spark, trips_df(spark, second), table, f"{staging}/1", dt.date(2024, 10, 1))
-    upsert_rides(spark, trips_df(spark, second), table, f"{staging}/2", dt.date(2024, 10, 1))
+    upsert_rides(spark, trips_df(spark, second), table, dt.date(2024, 10, 1))
+    upsert_rides(spark, trips_df(spark, second), table, dt.date(2024, 10, 1))
     rows = {r.ride_id: (r.started_at, str(r.home_month)) for r in spark.read.parquet(table).collect()}
     assert rows == {"a": (oct_, "2024-09-01"), "b": (sep, "2024-09-01"), "c": (oct_, "2024-10-01")}
+
+
+def test_rerun_replaces_the_whole_run(spark, sf0001, tmp_path):
+    trips, weather = load_trips(spark, sf0001), load_weather(spark, sf0001)
+    month = lambda m: trips.where(F.month("started_at") == m)
+    run = lambda rows, name: {r.dataset: r.row_count
+                              for r in jobs.run_reports(spark, rows, weather, str(tmp_path / name)).collect()}
+    run(month(9), "both")
+    run(month(10), "both")
+    run(month(10), "alone")
+    rides = lambda name: spark.read.option("header", "true").csv(str(tmp_path / name / "hourly_usage_analysis"))
+    assert sorted(rides("both").collect()) == sorted(rides("alone").collect())
+    counts = run(trips.where("ride_id IS NULL"), "none")
+    assert len(counts) == 9 and counts["hourly_usage_analysis"] == 0
+
+
+def test_json_objects_name_every_column(spark, tmp_path):
+    from cyclestats.sources.reports import write_report
+    write_report(spark.sql("SELECT 1 AS a, CAST(NULL AS STRING) AS b"), str(tmp_path / "j"), "json")
+    assert [r.value for r in spark.read.text(str(tmp_path / "j")).collect()] == ['{"a":1,"b":null}']
+
+
+def test_run_from_files_skips_bad_headers(spark, sf0001, tmp_path):
+    from cyclestats.sources.trip_csv import write_trip_csv
+    trips, weather = load_trips(spark, sf0001), load_weather(spark, sf0001)
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    write_trip_csv(trips.coalesce(1), str(folder))
+    (folder / "bad.csv").write_text("a,b\n1,2\n")
+    weather.coalesce(1).write.option("header", "true").csv(str(tmp_path / "weather"))
+    with pytest.warns(UserWarning, match="bad.csv"):
+        got = {r.dataset: r for r in jobs.run_reports_from_files(
+            spark, str(folder), str(tmp_path / "weather"), out).collect()}
+    assert len(got) == 9 and got["weather_prepared"].total_rides is None
+    assert got["hourly_usage_analysis"].total_rides == got["round_trip_analysis"].total_rides > 0
+
+
+@pytest.mark.parametrize("text, want", [
+    # Invented times: zones that don't exist, and a 60th second.
+    ("2024-10-07T08:00:00+19:00", None), ("2024-10-07T08:00:00+05:75", None), ("2024-10-07 08:00:60", None),
+    ("2024-10-07T08:00:00+18:00", dt.datetime(2024, 10, 6, 10)), ("2024-10-07 08:00:59", dt.datetime(2024, 10, 7, 8, 0, 59)),
+])
+def test_zoned_times(spark, text, want):
+    from cyclestats.sources.trip_csv import parse_export_time
+    assert spark.createDataFrame([(text,)], "t string").select(parse_export_time(F.col("t"))).first()[0] == want

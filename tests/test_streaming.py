@@ -31,7 +31,7 @@ def landing(spark, sf001, tmp_path_factory):
     return root, files
 
 
-def run_in_two_deliveries(spark, landing, start, name, delivery_time=False):
+def run_in_two_deliveries(spark, landing, start, name):
     """Land half the files, run until caught up, stop; land the rest and resume."""
     root, files = landing
     folder = root / f"in-{name}"
@@ -39,7 +39,7 @@ def run_in_two_deliveries(spark, landing, start, name, delivery_time=False):
     for batch in (files[:2], files[2:]):
         for f in batch:
             spark.read.parquet(f).write.mode("append").parquet(str(folder))
-        q = start(st.trip_stream(spark, str(folder), max_files_per_trigger=1, delivery_time=delivery_time), target)
+        q = start(st.trip_stream(spark, str(folder), max_files_per_trigger=1), target)
         q.awaitTermination()
         assert q.exception() is None
     return target
@@ -84,7 +84,7 @@ def test_rain_impact_matches_batch(spark, sf001, landing):
 
 
 def test_dedup_emits_each_ride_once(spark, sf001, landing):
-    target = run_in_two_deliveries(spark, landing, st.start_dedup_sink, "dedup", delivery_time=True)
+    target = run_in_two_deliveries(spark, landing, st.start_dedup_sink, "dedup")
     out = spark.read.parquet(target.sink)
     trips = load_trips(spark, sf001).filter(F.col("ride_id").isNotNull())
     assert out.count() == trips.select("ride_id").distinct().count()
@@ -101,7 +101,7 @@ def test_dedup_keeps_rides_without_times(spark, tmp_path):
     target = st.StreamTarget(str(tmp_path / "sink"), str(tmp_path / "ck"))
     for batch in (rows[:3], rows[3:]):
         trips_df(spark, batch).write.mode("append").parquet(folder)
-        q = st.start_dedup_sink(st.trip_stream(spark, folder, delivery_time=True), target)
+        q = st.start_dedup_sink(st.trip_stream(spark, folder), target)
         q.awaitTermination()
     out = spark.read.parquet(target.sink).collect()
     assert sorted(r.ride_id for r in out) == ["a", "b"]
@@ -125,3 +125,33 @@ def test_csv_exports_stream_into_the_clean_sink(spark, sf0001, tmp_path):
     want = clean_trips(read_trip_csv(spark, f"{staged}/*.csv"))
     assert same_rows(spark.read.parquet(target.sink), want)
     assert same_rows(want, clean_trips(trips))
+
+
+def _dedup_ids(spark, folder, target):
+    q = st.start_dedup_sink(st.trip_stream(spark, folder), target)
+    q.awaitTermination()
+    return sorted(r.ride_id for r in spark.read.parquet(target.sink).collect())
+
+
+def test_dedup_ignores_file_times(spark, tmp_path):
+    # Invented rows in files dated 1970, then in files older than those of the first delivery.
+    from tests.rows import trip, trips_df
+    folder = tmp_path / "in"
+    target = st.StreamTarget(str(tmp_path / "sink"), str(tmp_path / "ck"))
+    for ids, age, want in ((["a", "b"], 86_400, ["a", "b"]), (["b", "c"], 0, ["a", "b", "c"])):
+        old = set(folder.glob("*.parquet")) if folder.exists() else set()
+        trips_df(spark, [trip(ride_id=i) for i in ids]).write.mode("append").parquet(str(folder))
+        for f in set(folder.glob("*.parquet")) - old:
+            os.utime(f, (age, age))
+        assert _dedup_ids(spark, str(folder), target) == want
+    assert _dedup_ids(spark, str(folder), target) == ["a", "b", "c"]
+
+
+def test_streams_read_a_table_folder(spark, sf0001, tmp_path):
+    from cyclestats.plans import streams
+    load_trips(spark, sf0001).repartition(3).write.parquet(str(tmp_path / "trips.parquet"))
+    for query in (streams.stream_clean_trips_sink, streams.stream_hourly_usage, streams.stream_station_departures):
+        assert same_rows(query(spark, str(tmp_path)), query(spark, sf0001))
+    ids = load_trips(spark, sf0001).where("ride_id IS NOT NULL").select("ride_id").distinct().count()
+    for folder in (str(tmp_path), sf0001):
+        assert streams.stream_dedup_by_ride_id(spark, folder).count() == ids

@@ -45,7 +45,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style)\b.*?(?:</\1[^>]*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?][^>]*>",
+    r"|<[!?][^>]*>|<[/a-zA-Z][^<>]*\Z",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -83,7 +83,7 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     characters are outside links.
     """
     blocks: list[tuple[str, str, int]] = []
-    stack = [_Element("", "", False, False)]
+    stack = [_Element("", "/page", False, False)]
     parts: list[str] = []
     prose = at = 0
 

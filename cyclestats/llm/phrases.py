@@ -162,7 +162,7 @@ def search_index(index: DataFrame, passages: Passages, slack: int = 0) -> DataFr
                 items: list[list] = [[] for _ in doc_ids]
                 order = np.argsort(doc, kind="stable")
                 hit, firsts = np.unique(doc[order], return_index=True)
-                for d, here in zip(hit, np.split(order, firsts[1:]), strict=True):
+                for d, here in zip(hit, np.split(order, firsts)[1:], strict=True):
                     spans[d] = _merged(start[here] - offsets[d], end[here] - offsets[d])
                     ids = {passages.ids[i] for i in passages.items[found[here]]}
                     items[d] = sorted(ids - {None})

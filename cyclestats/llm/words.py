@@ -121,7 +121,7 @@ def shingles_of(words: Words, size: int) -> list[np.ndarray]:
     """Each row's distinct runs of `size` words as sorted keys; a shorter row is one run."""
     factors = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     total = np.zeros(len(words.keys), np.uint64)
-    for j, factor in enumerate(factors):
+    for j, factor in enumerate(factors[: len(total)]):
         total[: len(total) - j] += words.keys[j:] * factor
     total = mix(total)
     sets = []

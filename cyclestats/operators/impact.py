@@ -6,12 +6,13 @@ gives the per-hour view as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclestats.config import DayTypeLabels
+from cyclestats.config import DayTypeLabels, WeatherSettings
 from cyclestats.functions.labels import day_type
 from cyclestats.functions.measures import half_up_ratio, mean_hundredths
+from cyclestats.functions.time import hour_floor
 from cyclestats.operators.usage import minutes_h
 
 RIDER = "member_casual"
@@ -88,3 +89,38 @@ def rides_per_condition_hour(prepared: DataFrame, joined: DataFrame,
         "total_rides",
         half_up_ratio(F.col("total_rides"), F.col("weather_hours"), 2).alias("rides_per_hour"),
     ).orderBy(condition)
+
+
+def rain_spells(clean: DataFrame, prepared: DataFrame, settings: WeatherSettings = WeatherSettings()) -> DataFrame:
+    """Rides in each run of consecutive rainy hours against those usual in dry hours at the same
+    hours of day, on weekends or other days.
+
+    Trips are counted per hour first. All that is numbered in one window is one row per rainy
+    hour, a few thousand a year.
+    """
+    rides = clean.groupBy(hour_floor("started_at").alias("ts_join_key")).agg(F.count(F.lit(1)).alias("rides"))
+    hours = prepared.select("ts_join_key", "prcp", "rain_condition").join(rides, "ts_join_key", "left").withColumns({
+        "rides": F.coalesce("rides", F.lit(0).cast("long")),
+        "hour": F.hour("ts_join_key"),
+        "weekend": F.weekday("ts_join_key") >= 5,
+    })
+    usual = hours.where(F.col("rain_condition") == settings.dry_label).groupBy("hour", "weekend").agg(
+        F.avg("rides").alias("usual")
+    )
+    hour_number = F.unix_timestamp("ts_join_key") / 3600
+    rainy = hours.where(F.col("rain_condition") == settings.rainy_label).withColumn(
+        "spell", hour_number.cast("long") - F.row_number().over(Window.orderBy("ts_join_key"))
+    )
+    return (
+        rainy.join(usual, ["hour", "weekend"], "left")
+        .groupBy("spell")
+        .agg(
+            F.min("ts_join_key").alias("spell_start"),
+            F.count(F.lit(1)).alias("hours"),
+            F.sum("prcp").alias("prcp_mm"),
+            F.sum("rides").alias("rides"),
+            F.when(F.count("usual") == F.count(F.lit(1)), F.sum("usual")).alias("expected_rides"),
+        )
+        .drop("spell")
+        .withColumn("ride_ratio", F.col("rides") / F.nullif(F.col("expected_rides"), F.lit(0.0)))
+    )

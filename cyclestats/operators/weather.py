@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cyclestats.config import WeatherSettings
+from cyclestats.functions.geo import haversine_km
 from cyclestats.functions.labels import rain_condition, temperature_band, wind_condition
 from cyclestats.functions.time import hour_floor, utc_hour, utc_to_local
 from cyclestats.schemas import PREPARED_WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_TIME_PARTS
@@ -20,9 +21,10 @@ from cyclestats.schemas import PREPARED_WEATHER_COLUMNS, WEATHER_MEASURES, WEATH
 MAX_BROADCAST_WEATHER_ROWS = 1_000_000
 
 
-def select_weather_columns(weather: DataFrame) -> DataFrame:
+def select_weather_columns(weather: DataFrame, *others: str) -> DataFrame:
     """Take the time parts and measures by name and cast them (parts int, measures double)."""
     return weather.select(
+        *others,
         *[F.col(c).cast("int").alias(c) for c in WEATHER_TIME_PARTS],
         *[F.col(c).cast("double").alias(c) for c in WEATHER_MEASURES],
     )
@@ -41,9 +43,9 @@ def local_times(weather: DataFrame, zone: str = WeatherSettings().zone) -> DataF
     return with_local_times(weather.select(*WEATHER_TIME_PARTS), zone)
 
 
-def keyed_weather(weather: DataFrame, settings: WeatherSettings = WeatherSettings()) -> DataFrame:
+def keyed_weather(weather: DataFrame, settings: WeatherSettings = WeatherSettings(), *others: str) -> DataFrame:
     """Valid weather rows of the period with ``weather_ts_utc`` and ``ts_join_key``."""
-    df = with_local_times(select_weather_columns(weather), settings.zone).filter(
+    df = with_local_times(select_weather_columns(weather, *others), settings.zone).filter(
         F.col("weather_ts_utc").isNotNull()
     )
     if settings.period is not None and settings.period_basis == "utc":
@@ -58,20 +60,22 @@ def keyed_weather(weather: DataFrame, settings: WeatherSettings = WeatherSetting
     return df
 
 
-def prepare_weather(weather: DataFrame, settings: WeatherSettings = WeatherSettings()) -> DataFrame:
-    """One row per New York hour key with temperature, rain and wind categories.
+def prepare_weather(weather: DataFrame, settings: WeatherSettings = WeatherSettings(), *per: str) -> DataFrame:
+    """One row per New York hour key with temperature, rain and wind categories; with ``per``,
+    one for each value of those columns and hour.
 
     Rows whose parts form no valid date are dropped. When several rows share a key (repeats,
     re-issued hours, and the two UTC hours the autumn clock change maps to one local hour),
     the row with the earliest UTC hour, then the lowest temp, prcp and wspd (NULLs first),
     is kept. That choice is a ``min`` over a struct, a plain hash aggregate.
     """
-    keyed = keyed_weather(weather, settings)
-    best = keyed.groupBy("ts_join_key").agg(
+    keyed = keyed_weather(weather, settings, *per)
+    best = keyed.groupBy(*per, "ts_join_key").agg(
         F.min(F.struct("weather_ts_utc", "temp", "prcp", "wspd")).alias("w")
     )
     temp, prcp, wspd = F.col("w.temp"), F.col("w.prcp"), F.col("w.wspd")
     return best.select(
+        *per,
         "ts_join_key",
         temp.alias("temp"),
         temperature_band(temp, settings).alias("temp_category"),
@@ -79,7 +83,7 @@ def prepare_weather(weather: DataFrame, settings: WeatherSettings = WeatherSetti
         rain_condition(prcp, settings).alias("rain_condition"),
         wspd.alias("wspd"),
         wind_condition(wspd, settings).alias("wind_condition"),
-    ).select(*PREPARED_WEATHER_COLUMNS)
+    ).select(*per, *PREPARED_WEATHER_COLUMNS)
 
 
 # Hour keys of one calendar month, UTC or local: at most 31 days of 24 hours.
@@ -117,6 +121,35 @@ def attach_weather(featured: DataFrame, prepared: DataFrame, how: str = "inner",
     return trips.join(broadcast_if_small(prepared, known_bound=bound), on="ts_join_key", how=how)
 
 
+def attach_nearest_weather(trips: DataFrame, observations: DataFrame, weather_stations: DataFrame,
+                           settings: WeatherSettings = WeatherSettings(period=None)) -> DataFrame:
+    """Each trip with its start hour's weather at the nearest weather station that reported then.
+
+    The hour's stations travel as one array, so a trip meets one row and is never multiplied.
+    Ties go to the smaller station id; without any report the weather is NULL.
+    """
+    points = weather_stations.where("weather_station_id IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL") \
+        .groupBy("weather_station_id").agg(F.max(F.struct("lat", "lng")).alias("point"))
+    measures = [c for c in PREPARED_WEATHER_COLUMNS if c != "ts_join_key"]
+    hours = (
+        prepare_weather(observations, settings, "weather_station_id")
+        .join(points, "weather_station_id")
+        .groupBy("ts_join_key")
+        .agg(F.collect_list(F.struct("weather_station_id", "point", *measures)).alias("reports"))
+    )
+
+    def measured(report):
+        distance = haversine_km(F.col("start_lat"), F.col("start_lng"), report.point.lat, report.point.lng)
+        return F.struct(distance.alias("weather_distance_km"), report.weather_station_id.alias("weather_station_id"),
+                        *(report[c].alias(c) for c in measures))
+
+    nearest = F.array_min(F.transform("reports", measured))
+    joined = trips.withColumn("ts_join_key", hour_floor("started_at")).join(broadcast_if_small(hours), "ts_join_key", "left")
+    return joined.withColumn("nearest", nearest).select(
+        *trips.columns, *(F.col(f"nearest.{c}").alias(c) for c in ("weather_station_id", "weather_distance_km", *measures))
+    )
+
+
 def unmatched_hours(featured: DataFrame, prepared: DataFrame) -> DataFrame:
     """Start hours of trips that find no weather row, with the trips dropped there.
 

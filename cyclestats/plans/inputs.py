@@ -35,6 +35,11 @@ def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "weather_hourly"))
 
 
+def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operator's station list."""
+    return spark.read.parquet(table_path(data_dir, "stations"))
+
+
 def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of landed trip export files."""
     return spark.read.parquet(table_path(data_dir, "trip_files"))

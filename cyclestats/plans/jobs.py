@@ -7,6 +7,7 @@ directory. Writes replace the dataset at their path, so a rerun never appends.
 
 from __future__ import annotations
 
+import datetime as dt
 import warnings
 from concurrent.futures import ThreadPoolExecutor
 
@@ -58,6 +59,15 @@ def report_frames(featured: DataFrame, weather_raw: DataFrame,
     """The seven report datasets, computed from one featured trip table."""
     prepared = weather.prepare_weather(weather_raw, weather_settings)
     joined = weather.attach_weather(featured, prepared)
+    return trip_report_frames(featured, settings) | {
+        "weather_prepared": prepared.orderBy("ts_join_key"),
+        "rain_impact_analysis": impact.condition_impact(joined, "rain_condition"),
+        "temperature_analysis": impact.temperature_impact(joined),
+    }
+
+
+def trip_report_frames(featured: DataFrame, settings: ReportSettings = ReportSettings()) -> dict[str, DataFrame]:
+    """The four reports that need no weather, by dataset name."""
     route_rows = routes.route_stats(featured, settings.min_route_rides)
     return {
         "hourly_usage_analysis": usage.hourly_usage(featured),
@@ -65,12 +75,36 @@ def report_frames(featured: DataFrame, weather_raw: DataFrame,
         .orderBy("start_station_name"),
         "route_analysis": routes.top_routes(route_rows, settings.top_routes),
         "round_trip_analysis": usage.round_trip_summary(featured),
-        "weather_prepared": prepared.orderBy("ts_join_key"),
-        "rain_impact_analysis": impact.condition_impact(joined, "rain_condition"),
-        "temperature_analysis": impact.temperature_impact(joined),
     }
 
 
+def written_rides(spark: SparkSession, path: str) -> int:
+    """The sum of ``total_rides`` in a written CSV report; 0 if it has no rows."""
+    report = spark.read.options(**CSV_READ_BACK).csv(path)
+    return report.agg(F.coalesce(F.sum(F.col("total_rides").cast("long")), F.lit(0))).first()[0]
+
+
+def write_monthly_reports(spark: SparkSession, table: str, out_dir: str, months: list[dt.date] | None = None,
+                          settings: ReportSettings = ReportSettings()) -> DataFrame:
+    """The four trip reports of each month, from the saved featured table at ``table``.
+
+    ``months`` are first days of months, by default of all that the table holds. Each month has a
+    folder of its own, such as ``2024-10``, under ``out_dir``; running it again replaces its
+    reports and no others. A month reads only the table's partitions of its dates.
+    """
+    featured = read_featured_table(spark, table)
+    if months is None:
+        month = F.trunc("start_date", "month").alias("month")
+        months = [row.month for row in featured.select(month).distinct().orderBy("month").collect()]
+    rows = []
+    for month in months:
+        in_month = featured.where(F.trunc("start_date", "month") == F.lit(month)).select(*FEATURED_COLUMNS)
+        folder = f"{out_dir.rstrip('/')}/{month:%Y-%m}"
+        for name, count in write_reports(trip_report_frames(in_month, settings), folder):
+            rows.append((month, name, count, written_rides(spark, f"{folder}/{name}")))
+    return spark.createDataFrame(rows, "month date, dataset string, row_count bigint, total_rides bigint")
+
+
 def run_reports(spark: SparkSession, trips: DataFrame, weather_raw: DataFrame, out_dir: str,
                 rules: CleaningRules = CleaningRules(),
                 settings: ReportSettings = ReportSettings(),
@@ -120,8 +154,7 @@ def run_reports_from_files(spark: SparkSession, trip_folder: str, weather_csv: s
     trips = read_trip_csv(spark, [f"{trip_folder.rstrip('/')}/{name}" for name in valid])
     counts = run_reports(spark, trips, read_weather_csv(spark, weather_csv), out_dir, **settings)
     rides = [
-        (name, spark.read.options(**CSV_READ_BACK).csv(f"{out_dir}/{name}")
-         .agg(F.coalesce(F.sum(F.col("total_rides").cast("long")), F.lit(0))).first()[0])
+        (name, written_rides(spark, f"{out_dir}/{name}"))
         for name in REPORT_DATASETS if name != "weather_prepared"
     ]
     return counts.join(spark.createDataFrame(rides, "dataset string, total_rides bigint"), "dataset", "left")
@@ -222,6 +255,13 @@ def featured_trips_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_featured_table(spark, path)
 
 
+def monthly_reports_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's trip reports made from the saved featured table, with their rows and rides."""
+    out = run_dir(spark, "monthly-reports")
+    write_featured_table(load_featured(spark, data_dir), f"{out}/featured")
+    return write_monthly_reports(spark, f"{out}/featured", f"{out}/reports")
+
+
 def trips_upsert_by_ride_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ride-keyed table after merging each month's clean trips."""
     return upsert_monthly_deliveries(spark, load_clean(spark, data_dir), run_dir(spark, "rides"))

@@ -158,7 +158,7 @@ FROM ranked WHERE dest_rank <= 3
 """
 
 # Daily departures and arrivals per station, as a `flows` CTE to follow FEATURED_TRIPS_SQL.
-_FLOWS_CTE = """
+STATION_FLOWS_CTE = """
 , ev AS (
   SELECT start_station_id AS station_id, CAST(started_at AS DATE) AS flow_date, 1 AS dep, 0 AS arr FROM clean
   UNION ALL
@@ -171,7 +171,7 @@ flows AS (
 )
 """
 
-STATION_DAILY_NET_FLOW_SQL = FEATURED_TRIPS_SQL + _FLOWS_CTE + "SELECT * FROM flows"
+STATION_DAILY_NET_FLOW_SQL = FEATURED_TRIPS_SQL + STATION_FLOWS_CTE + "SELECT * FROM flows"
 
 _SIDES = """
 WITH sides AS (
@@ -240,7 +240,7 @@ ROUTE_STATS_BY_ID_SQL = FEATURED_TRIPS_SQL + _ROUTE_BODY.format(
     head="start_station_id, end_station_id", a="start_station_id", b="end_station_id",
 )
 
-STATION_REBALANCING_NEED_SQL = FEATURED_TRIPS_SQL + _FLOWS_CTE + """
+STATION_REBALANCING_NEED_SQL = FEATURED_TRIPS_SQL + STATION_FLOWS_CTE + """
 , running AS (
   SELECT *, sum(net_flow) OVER (PARTITION BY station_id ORDER BY flow_date
                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance

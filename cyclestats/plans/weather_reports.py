@@ -156,10 +156,10 @@ WEATHER_PREPARED_LOCAL_PERIOD_SQL = (
     + " SELECT * FROM prepared"
 )
 
-WEATHER_PREPARED_ALL_HOURS_SQL = (
-    "WITH base AS (SELECT 1)" + _PREPARED_TEMPLATE.format(period="TRUE", unknown="")
-    + " SELECT * FROM prepared"
-)
+# Follows a WITH clause.
+PREPARED_ALL_HOURS_CTE = _PREPARED_TEMPLATE.format(period="TRUE", unknown="")
+
+WEATHER_PREPARED_ALL_HOURS_SQL = "WITH base AS (SELECT 1)" + PREPARED_ALL_HOURS_CTE + " SELECT * FROM prepared"
 
 _JOINED = FEATURED_TRIPS_SQL + _PREPARED + """
 , joined AS (

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trips", "weather_hourly", "trip_files")
+TABLES = ("trips", "weather_hourly", "trip_files", "stations")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

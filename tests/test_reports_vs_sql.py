@@ -2,7 +2,7 @@
 
 import pytest
 
-from cyclestats.plans import jobs, quality, station_reports, steps, trip_reports, weather_reports
+from cyclestats.plans import fleet_reports, jobs, quality, station_reports, steps, trip_reports, weather_reports
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -72,6 +72,11 @@ CASES = [
     (steps.temperature_band, steps.TEMPERATURE_BAND_SQL),
     (steps.rain_condition, steps.RAIN_CONDITION_SQL),
     (steps.wind_condition, steps.WIND_CONDITION_SQL),
+    (fleet_reports.station_fill_levels, fleet_reports.STATION_FILL_LEVELS_SQL),
+    (fleet_reports.station_outage_time, fleet_reports.STATION_OUTAGE_TIME_SQL),
+    (fleet_reports.station_name_history, fleet_reports.STATION_NAME_HISTORY_SQL),
+    (fleet_reports.trips_station_conform, fleet_reports.TRIPS_STATION_CONFORM_SQL),
+    (fleet_reports.rain_spell_rides, fleet_reports.RAIN_SPELL_RIDES_SQL),
     (jobs.report_csv_export, trip_reports.HOURLY_USAGE_SQL),
 ]
 

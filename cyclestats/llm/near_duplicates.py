@@ -3,15 +3,17 @@
 Documents go down random trees. At every node, the tree chooses one or two of the minwise tokens
 and each document takes the branches of its own tokens, so similar documents tend to stay
 together: 1 / similarity branches on average keep a pair at the threshold together at any depth.
-Independent trees repeat this until hardly a pair is missed. Nodes with many documents go deeper.
-Documents that share a node and whose tokens agree often enough form clusters; within a cluster
-all are compared by their full sets of shingles, but for pairs that are linked already.
+Independent trees repeat this until hardly a pair is missed. All documents that share a node are
+compared by their tokens, and those that agree often enough form clusters. Large nodes of unlike
+documents go deeper, until they are small. Within a cluster all are compared by their full sets
+of shingles, but for pairs that are linked already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,12 @@ from cyclestats.llm.words import mix, shingles_of, words_of
 
 TOKENS = 64
 TREES = 14
-#: Levels that a document goes down before a node's size is looked at, and each time it is large.
+#: Levels that a document goes down before a node is looked at, and each time it is too large.
 LEVELS = 3
+#: Documents of a node that are compared in one task at most.
 LARGE_NODE = 1000
+#: Times that documents go down; what is large even then is compared in blocks.
+DESCENTS = 8
 #: Documents that are compared in one task at most.
 LARGE_CLUSTER = 2000
 _PIVOTS = 64
@@ -110,44 +115,83 @@ def _go_down(docs: DataFrame, threshold: float) -> DataFrame:
     return docs.mapInArrow(walk, "doc_id long, node long")
 
 
-def _similar_in_nodes(docs: DataFrame, threshold: float) -> DataFrame:
-    """Edges (a, b) between documents and the first of a node they share, if they look alike."""
-    tokens = docs.select("doc_id", "tokens")
-    nodes = stored(_go_down(tokens, threshold), "nodes")
-    shared = stored(
-        nodes.groupBy("node").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1"),
-        "shared_nodes",
-    )
-    large = nodes.join(shared.where(F.col("n") > LARGE_NODE), "node").select("doc_id", "node")
-    deeper = stored(_go_down(large.join(tokens, "doc_id"), threshold), "nodes")
-    shared_deeper = deeper.groupBy("node").agg(F.min("doc_id").alias("a"))
-    pairs = (
-        nodes.join(shared.drop("n"), "node")
-        .union(deeper.join(shared_deeper, "node"))
-        .where("a <> doc_id")
-        .select("a", F.col("doc_id").alias("b"))
-        .distinct()
-    )
+def _linked_tokens(tokens: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that connect all rows of which at least a share of `least` agrees."""
+    left, waiting, links = np.arange(len(tokens)), [], []
+    while len(left):
+        if not waiting:
+            waiting.append(int(left[0]))
+            left = left[1:]
+            continue
+        row = waiting.pop()
+        near = np.count_nonzero(tokens[left] == tokens[row], axis=1) >= least * TOKENS
+        if near.any():
+            found = left[near].tolist()
+            links += [(row, other) for other in found]
+            waiting += found
+            left = left[~near]
+    return links
 
-    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, y = (
-                np.frombuffer(b"".join(c.to_pylist()), "<u2").reshape(-1, TOKENS)
-                for c in batch.columns[2:]
+
+def _compare_tokens(groups: DataFrame, tokens: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) within each group (doc_id, group) between documents whose tokens agree."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, ids = np.empty((2, 0), np.int64)
+        rows = np.empty((0, TOKENS), "<u2")
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                new = np.frombuffer(b"".join(batch["tokens"].to_pylist()), "<u2")
+                group = np.concatenate((group, batch["group"].to_numpy()))
+                ids = np.concatenate((ids, batch["doc_id"].to_numpy()))
+                rows = np.concatenate((rows, new.reshape(-1, TOKENS)))
+            ends = np.flatnonzero(group[1:] != group[:-1]) + 1
+            if batch is None:  # until then, the last group may go on in the next batch
+                ends = np.append(ends, len(group))
+            a, b, start = [], [], 0
+            for end in ends.tolist():
+                if end - start > 1:
+                    for x, y in _linked_tokens(rows[start:end], least):
+                        a.append(start + x)
+                        b.append(start + y)
+                start = end
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[np.array(x, np.int64)]) for x in (a, b)], ["a", "b"]
             )
-            keep = (x == y).mean(axis=1) >= threshold - _SLACK
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            group, ids, rows = group[start:], ids[start:], rows[start:]
 
-    first = tokens.select(F.col("doc_id").alias("a"), F.col("tokens").alias("a_tokens"))
-    second = tokens.select(F.col("doc_id").alias("b"), F.col("tokens").alias("b_tokens"))
+    # Groups grow with the documents, so they are joined the same way at every size.
     return (
-        pairs.join(first, "a")
-        .join(second, "b")
-        .select("a", "b", "a_tokens", "b_tokens")
-        .mapInArrow(alike, "a long, b long")
+        tokens.join(groups.hint("merge"), "doc_id")
+        .select("group", "doc_id", "tokens")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(compare, "a long, b long")
     )
 
 
+def _similar_in_nodes(docs: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all documents that share a node and look alike."""
+    tokens = docs.select("doc_id", "tokens")
+
+    def compare(groups: DataFrame) -> DataFrame:
+        return _compare_tokens(groups, tokens, threshold - _SLACK)
+
+    nodes = stored(_go_down(tokens, threshold), "nodes")
+    links, large = _linked_in_groups(nodes.withColumnRenamed("node", "component"), compare, LARGE_NODE, True)
+    for descent in range(2, DESCENTS + 1):
+        if large is None:
+            break
+        # More branches than a pair at the threshold needs, so that depth doesn't part it.
+        down = large.withColumnRenamed("component", "node").join(tokens, "doc_id")
+        nodes = stored(_go_down(down, threshold - _SLACK / 2), "nodes")
+        found, large = _linked_in_groups(
+            nodes.withColumnRenamed("node", "component"), compare, LARGE_NODE, descent < DESCENTS
+        )
+        links = links.union(found)
+    return links
+
+
 def linked_sets(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all documents whose shared shingles are `percent` of both sets' union.
 
@@ -205,23 +249,25 @@ def _compare(groups: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     )
 
 
-def _linked_in_clusters(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within clusters (node, component); large ones are compared in blocks.
+def _linked_in_groups(
+    members: DataFrame, compare: Callable[[DataFrame], DataFrame], size: int, leave: bool = False
+) -> tuple[DataFrame, DataFrame | None]:
+    """Links within groups (doc_id, component); those over `size` are compared in blocks.
 
-    All blocks of a cluster hold the same few pivots, which connect them. Documents that are not
-    linked to the cluster's main part then are compared with every block.
+    All blocks of a group hold the same few pivots, which connect them. Documents that are not
+    linked to the group's main part then are compared with every block. With `leave`, groups with
+    more than `size` such documents are returned instead, as (doc_id, component).
     """
-    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    sizes = stored(members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
+    blocks = F.ceil(F.col("n") / size)
     members = stored(
-        clusters.join(sizes, "component").select(
-            F.col("node").alias("doc_id"),
-            "component",
-            F.ceil(F.col("n") / LARGE_CLUSTER).alias("blocks"),
-            F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / LARGE_CLUSTER)).alias("block"),
+        members.join(sizes, "component").select(
+            "doc_id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).alias("block")
         ),
-        "clusters",
+        "members",
     )
-    group = F.concat_ws("/", "component", "block")
+    # Two groups with one hash would only be compared with each other too.
+    group = F.xxhash64("component", "block").alias("group")
     large = members.where("blocks > 1")
     by_hash = Window.partitionBy("component").orderBy(F.xxhash64("doc_id", F.lit("pivot")), "doc_id")
     pivots = (
@@ -229,12 +275,10 @@ def _linked_in_clusters(clusters: DataFrame, docs: DataFrame, words: int, percen
         .where(F.col("rank") <= _PIVOTS)
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    groups = members.select("doc_id", group.alias("group")).union(
-        pivots.select("doc_id", group.alias("group"))
-    )
-    links = stored(_compare(groups.distinct(), docs, words, percent), "links")
+    groups = members.select("doc_id", group).union(pivots.select("doc_id", group))
+    links = stored(compare(groups.distinct()), "links")
     if large.isEmpty():
-        return links
+        return links, None
     parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("part"))
     parts = stored(
         large.join(parts, "doc_id", "left").withColumn("part", F.coalesce("part", "doc_id")), "parts"
@@ -243,12 +287,19 @@ def _linked_in_clusters(clusters: DataFrame, docs: DataFrame, words: int, percen
         F.max_by("part", F.struct("count", "part")).alias("main")
     )
     outside = parts.join(main, "component").where("part <> main")
-    # Each task takes a block of those outside and a block of the cluster.
-    chunks = outside.groupBy("component").agg(F.ceil(F.count("*") / LARGE_CLUSTER).alias("chunks"))
+    # Each task takes a block of those outside and a block of the group.
+    chunks = outside.groupBy("component").agg(F.ceil(F.count("*") / size).alias("chunks"))
+    left = None
+    if leave:
+        chunks = stored(chunks, "chunks")
+        many = chunks.where("chunks > 1")
+        if not many.isEmpty():
+            left = large.join(many, "component").select("doc_id", "component")
+        chunks = chunks.where("chunks = 1")
     outside = outside.join(chunks, "component").withColumn(
         "chunk", F.pmod(F.xxhash64("doc_id", F.lit("chunk")), F.col("chunks"))
     )
-    pair = F.concat_ws("/", "component", "block", "chunk").alias("group")
+    pair = F.xxhash64("component", "block", "chunk").alias("group")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     groups = (
@@ -256,7 +307,7 @@ def _linked_in_clusters(clusters: DataFrame, docs: DataFrame, words: int, percen
         .select("doc_id", pair)
         .union(large.join(chunks, "component").withColumn("chunk", every_chunk).select("doc_id", pair))
     )
-    return links.union(_compare(groups.distinct(), docs, words, percent))
+    return links.union(compare(groups.distinct())), left
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -287,7 +338,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     distinct = named.where("tokens IS NOT NULL")
     clusters = connected_components(_similar_in_nodes(distinct, percent / 100))
-    links = _linked_in_clusters(clusters, docs, words, percent)
+    links, _ = _linked_in_groups(
+        clusters.withColumnRenamed("node", "doc_id"),
+        lambda groups: _compare(groups, docs, words, percent),
+        LARGE_CLUSTER,
+    )
     components = connected_components(links).select(
         F.col("node").alias("first"), F.col("component").alias("component_id")
     )

@@ -52,6 +52,17 @@ def test_near_duplicates(spark, monkeypatch, copies, large):
         i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("large", [1000, 100])
+def test_near_copies_of_a_passage_that_many_quote(spark, monkeypatch, large):
+    monkeypatch.setattr(nd, "LARGE_NODE", large)
+    passages = [words(100, 10 + i) for i in range(12)]
+    texts = [" ".join(passages[i % 12] + words(100, 100 + i)) for i in range(12_000)]
+    for i, passage in enumerate(passages):
+        texts += [" ".join(passage), " ".join(passage[:-8] + words(8, 50 + i))]
+    got = nd.near_duplicates(documents(spark, texts)).where("component_id <> doc_id").collect()
+    assert {(r.component_id, r.doc_id) for r in got} == {(i, i + 1) for i in range(12_000, 12_024, 2)}
+
+
 def test_near_duplicates_of_nothing_and_null_ids(spark):
     docs = documents(spark, ["some text"])
     assert nd.near_duplicates(docs.limit(0)).count() == 0

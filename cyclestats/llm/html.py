@@ -1,6 +1,6 @@
 """Main text of web pages, found where the pages of each host agree that it is.
 
-Each page names the innermost container that holds most of its prose. A container is known by its
+Each page names the innermost container that holds its whole article. A container is known by its
 path of tags and classes, with numbers taken out, so the pages of one template name the same path.
 Spark counts these votes per host; every page is then read again along its host's winning paths.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from posixpath import commonpath
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,8 @@ SKIPPED_NAMES = frozenset(
     "promotion related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe subscription teaser toolbar widget".split()
 )
+#: Elements that say that they hold the article.
+MARKED = ("main", "article")
 CONTAINERS = frozenset("html body main article section div td center".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter "
@@ -70,7 +73,7 @@ def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
             if tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(words):
                 skipped = True
             if name.lower() == "class":
-                label += "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", value).split()))
+                label += "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", value).replace("/", "|").split()))
     if tag in CONTAINERS:
         path = f"{path}/{label}"
     return _Element(tag, path, skipped, parent.link or tag == "a")
@@ -131,15 +134,30 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
 
 
 def main_container(blocks: list[tuple[str, str, int]], share: float) -> str | None:
-    """Path of the innermost container with at least `share` of the page's prose."""
+    """Path of the innermost container that holds the whole article.
+
+    The article is all of the outermost main or article element with at least `share` of the
+    page's prose; without one, it is every block with prose.
+    """
     weights: dict[str, int] = {}
     for path, _, prose in blocks:
         while path:
             weights[path] = weights.get(path, 0) + prose
             path = path.rpartition("/")[0]
     total = max(weights.values(), default=0)
-    best = [path for path, weight in weights.items() if weight >= share * total]
-    return max(best, key=lambda path: (path.count("/"), weights[path], path)) if total else None
+    if not total:
+        return None
+    marked = [
+        path
+        for path, weight in weights.items()
+        if weight >= share * total and path.rpartition("/")[2].partition(".")[0] in MARKED
+    ]
+    if marked:
+        outer = min(marked, key=lambda path: (path.count("/"), -weights[path], path))
+        paths = [path for path, _, _ in blocks if f"{path}/".startswith(f"{outer}/")]
+    else:
+        paths = [path for path, _, prose in blocks if prose]
+    return commonpath(paths)
 
 
 def text_along(blocks: list[tuple[str, str, int]], path: str) -> str:

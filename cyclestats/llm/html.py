@@ -166,6 +166,22 @@ def text_along(blocks: list[tuple[str, str, int]], path: str) -> str:
     return "\n".join([text for at, text, _ in blocks if at == path or at.startswith(inside)])
 
 
+def article_text(blocks: list[tuple[str, str, int]], winners: list[str], share: float) -> str:
+    """The page's text along its own container if that has won votes, or has no rival here.
+
+    Otherwise it is read along the winner that holds most of its prose, the first of equals.
+    """
+    own = main_container(blocks, share)
+    if own is None or own in winners:
+        return text_along(blocks, own) if own else ""
+
+    def held(path: str) -> int:
+        return sum(prose for at, _, prose in blocks if f"{at}/".startswith(f"{path}/"))
+
+    best = max(winners, key=held, default=own)
+    return text_along(blocks, best if held(best) else own)
+
+
 def vote_paths(pages: DataFrame, share: float = 0.7, min_votes: float = 0.1) -> DataFrame:
     """Per host, the containers that at least `min_votes` of its pages name, most votes first."""
 
@@ -217,9 +233,7 @@ def extract_main_text(pages: DataFrame, share: float = 0.7, min_votes: float = 0
             texts = []
             for html, winners in zip(batch[2].to_pylist(), batch[3].to_pylist(), strict=True):
                 blocks = read_blocks(html) if html else []
-                found = (text for path in winners or [] if (text := text_along(blocks, path)))
-                own = main_container(blocks, share)
-                texts.append(next(found, None) or (text_along(blocks, own) if own else ""))
+                texts.append(article_text(blocks, winners or [], share))
             yield pa.RecordBatch.from_arrays(
                 [batch[0], batch[1], pa.array(texts, pa.string())], ["page_id", "url", "text"]
             )

@@ -56,27 +56,37 @@ _WORDS = re.compile(r"[a-z]+")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "skipped", "link")
+    """An open element; `doubts` are the shares of the prose that it and those around it need.
 
-    def __init__(self, tag: str, path: str, skipped: bool, link: bool):
-        self.tag, self.path, self.skipped, self.link = tag, path, skipped, link
+    Elements whose names speak against them are only read if they hold more than that.
+    """
+
+    __slots__ = ("tag", "path", "skipped", "link", "doubts")
+
+    def __init__(self, tag: str, path: str, skipped: bool, link: bool, doubts: tuple[list[float], ...]):
+        self.tag, self.path, self.skipped, self.link, self.doubts = tag, path, skipped, link, doubts
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
     path, skipped = parent.path, parent.skipped or tag in SKIPPED_TAGS
-    label = tag
+    label, needed = tag, 0.0
     if attributes:
         for name, *values in _NAMES.findall(attributes):
             value = "".join(values).lower()
-            words = _WORDS.findall(value)
-            # One name may say it (class="post-comments"), but not of the page as a whole.
-            if tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(words):
-                skipped = True
+            # A part of a name may say it (class="post-comments") or speak of the layout around the
+            # article (class="has-sidebar"); a whole name is surer.
+            if tag in ("html", "body"):
+                pass
+            elif not SKIPPED_NAMES.isdisjoint(value.split()):
+                needed = max(needed, 0.5 if tag in MARKED else 0.9)
+            elif tag not in MARKED and not SKIPPED_NAMES.isdisjoint(_WORDS.findall(value)):
+                needed = max(needed, 0.5)
             if name.lower() == "class":
                 label += "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", value).replace("/", "|").split()))
     if tag in CONTAINERS:
         path = f"{path}/{label}"
-    return _Element(tag, path, skipped, parent.link or tag == "a")
+    doubts = (*parent.doubts, [needed, 0]) if needed else parent.doubts
+    return _Element(tag, path, skipped, parent.link or tag == "a", doubts)
 
 
 def read_blocks(html: str) -> list[tuple[str, str, int]]:
@@ -85,8 +95,8 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     Each is its container's path, its text with white space made single, and how many of its
     characters are outside links.
     """
-    blocks: list[tuple[str, str, int]] = []
-    stack = [_Element("", "/page", False, False)]
+    blocks: list[tuple[str, str, int, tuple[list[float], ...]]] = []
+    stack = [_Element("", "/page", False, False, ())]
     parts: list[str] = []
     prose = at = 0
 
@@ -94,7 +104,9 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
         nonlocal prose
         if parts:
             if text := " ".join("".join(parts).split()):
-                blocks.append((stack[-1].path, text, prose))
+                blocks.append((stack[-1].path, text, prose, stack[-1].doubts))
+                for doubt in stack[-1].doubts:
+                    doubt[1] += prose
             parts.clear()
         prose = 0
 
@@ -130,7 +142,12 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
             stack.append(_opened(tag, token[4], stack[-1]))
     add(html[at:])
     end_block()
-    return blocks
+    total = sum(block[2] for block in blocks)
+    return [
+        (path, text, prose)
+        for path, text, prose, doubts in blocks
+        if all(held > needed * total for needed, held in doubts)
+    ]
 
 
 def main_container(blocks: list[tuple[str, str, int]], share: float) -> str | None:

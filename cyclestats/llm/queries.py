@@ -14,6 +14,7 @@ from cyclestats.llm.near_duplicates import near_duplicates as find_near_duplicat
 from cyclestats.llm.packing import pack_documents
 from cyclestats.llm.phrases import find_passages
 from cyclestats.llm.secrets import scan_secrets
+from cyclestats.llm.sharding import shard_documents
 from cyclestats.llm.toxicity import score_toxicity, train_toxicity
 from cyclestats.llm.urls import judge_urls
 from cyclestats.llm.vectors import nearest_vectors
@@ -122,3 +123,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, by exact integer inner product."""
     vectors = _table(spark, data_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of eight shards that hold nearly the same number of bytes."""
+    return shard_documents(_table(spark, data_dir, "documents"), 8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -31,8 +31,9 @@ LEVELS = 3
 LARGE_NODE = 1000
 #: Times that documents go down; what is large even then is compared in blocks.
 DESCENTS = 8
-#: Documents that are compared in one task at most.
+#: Documents that are compared in one task at most, and the shingles they may have on average.
 LARGE_CLUSTER = 2000
+MEAN_SHINGLES = 1000
 _PIVOTS = 64
 #: Four standard deviations below the threshold, a share of TOKENS that pairs rarely fall under.
 _SLACK = 0.2
@@ -177,17 +178,18 @@ def _similar_in_nodes(docs: DataFrame, threshold: float) -> DataFrame:
     def compare(groups: DataFrame) -> DataFrame:
         return _compare_tokens(groups, tokens, threshold - _SLACK)
 
+    def members(nodes: DataFrame) -> DataFrame:
+        return nodes.select("doc_id", F.col("node").alias("component"), F.lit(1.0).alias("weight"))
+
     nodes = stored(_go_down(tokens, threshold), "nodes")
-    links, large = _linked_in_groups(nodes.withColumnRenamed("node", "component"), compare, LARGE_NODE, True)
+    links, large = _linked_in_groups(members(nodes), compare, LARGE_NODE, True)
     for descent in range(2, DESCENTS + 1):
         if large is None:
             break
         # More branches than a pair at the threshold needs, so that depth doesn't part it.
         down = large.withColumnRenamed("component", "node").join(tokens, "doc_id")
         nodes = stored(_go_down(down, threshold - _SLACK / 2), "nodes")
-        found, large = _linked_in_groups(
-            nodes.withColumnRenamed("node", "component"), compare, LARGE_NODE, descent < DESCENTS
-        )
+        found, large = _linked_in_groups(members(nodes), compare, LARGE_NODE, descent < DESCENTS)
         links = links.union(found)
     return links
 
@@ -252,17 +254,19 @@ def _compare(groups: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
 def _linked_in_groups(
     members: DataFrame, compare: Callable[[DataFrame], DataFrame], size: int, leave: bool = False
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Links within groups (doc_id, component); those over `size` are compared in blocks.
+    """Links within groups (doc_id, component, weight); those over `size` are compared in blocks.
+
+    A document counts as `weight` documents towards the size.
 
     All blocks of a group hold the same few pivots, which connect them. Documents that are not
     linked to the group's main part then are compared with every block. With `leave`, groups with
     more than `size` such documents are returned instead, as (doc_id, component).
     """
-    sizes = stored(members.groupBy("component").agg(F.count("*").alias("n")).where("n > 1"), "sizes")
-    blocks = F.ceil(F.col("n") / size)
+    sizes = stored(members.groupBy("component").agg(F.count("*").alias("n"), F.sum("weight").alias("room")).where("n > 1"), "sizes")
+    blocks = F.ceil(F.col("room") / size)
     members = stored(
         members.join(sizes, "component").select(
-            "doc_id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).alias("block")
+            "doc_id", "component", "weight", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).alias("block")
         ),
         "members",
     )
@@ -288,7 +292,7 @@ def _linked_in_groups(
     )
     outside = parts.join(main, "component").where("part <> main")
     # Each task takes a block of those outside and a block of the group.
-    chunks = outside.groupBy("component").agg(F.ceil(F.count("*") / size).alias("chunks"))
+    chunks = outside.groupBy("component").agg(F.ceil(F.sum("weight") / size).alias("chunks"))
     left = None
     if leave:
         chunks = stored(chunks, "chunks")
@@ -338,8 +342,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     )
     distinct = named.where("tokens IS NOT NULL")
     clusters = connected_components(_similar_in_nodes(distinct, percent / 100))
+    weight = F.greatest(F.lit(1.0), F.col("n_shingles") / MEAN_SHINGLES).alias("weight")
     links, _ = _linked_in_groups(
-        clusters.withColumnRenamed("node", "doc_id"),
+        clusters.withColumnRenamed("node", "doc_id").join(distinct, "doc_id").select("doc_id", "component", weight),
         lambda groups: _compare(groups, docs, words, percent),
         LARGE_CLUSTER,
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,9 @@ PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long"
 )
-_CACHED_WORDS = 400_000
+#: White space that is matched as a whole: the splitting pattern can't look back over a million.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+_CACHED_WORDS = 100_000
 
 
 class _WordIds(dict):
@@ -64,19 +67,37 @@ class Tokenizer:
         self._encoding = tiktoken.Encoding(
             os.path.basename(file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special
         )
-        self._special = list(special)
+        self._special = {token: _as_bytes([i]) for token, i in special.items()}
+        self._specials = re.compile(f"({'|'.join(map(re.escape, special)) or '(?!)'})")
         self._words = _WordIds(self._encoding)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text, four little-endian bytes each."""
         if any(token in text for token in self._special):
-            return _as_bytes(self._encoding.encode(text, allowed_special="all"))
+            parts = self._specials.split(text)
+            return b"".join([self._special[x] if i % 2 else self._encode(x) for i, x in enumerate(parts)])
+        return self._encode(text)
+
+    def forget_words(self) -> None:
+        self._words.clear()
+
+    def _encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
         # A space belongs to the word after it, unless white space or the end follows.
         if any(not w or w[0].isspace() for w in words):
-            return _as_bytes(self._encoding.encode_ordinary(text))
+            return self._encode_spaced(text)
         ids = self._words
-        return _as_bytes(self._encoding.encode_ordinary(first)) + b"".join([ids[w] for w in words])
+        return self._encode_spaced(first) + b"".join([ids[w] for w in words])
+
+    def _encode_spaced(self, text: str) -> bytes:
+        ids, at = [], 0
+        for space in LONG_SPACE.finditer(text):
+            # The last character belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            ids += self._encoding.encode_ordinary(text[at : space.start()])
+            ids += self._encoding._encode_single_piece(text[space.start() : end])
+            at = end
+        return _as_bytes(ids + self._encoding.encode_ordinary(text[at:]))
 
 
 def _byte_chars() -> dict[str, int]:
@@ -204,6 +225,7 @@ def pack_documents(
         last = list(packer.close())
         if last:
             yield rows(last)
+        tokenizer.forget_words()  # the process goes on to other tasks
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         pack, PIECES

@@ -25,7 +25,7 @@ FOUND = (
     "shard long, doc int, doc_id long, n_words long, "
     "spans array<struct<start:long, end:long>>, items array<string>"
 )
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 2 << 20
 
 
 def index_documents(docs: DataFrame) -> DataFrame:
@@ -148,9 +148,8 @@ def search_index(index: DataFrame, passages: Passages, slack: int = 0) -> DataFr
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = shared.value
         for batch in batches:
-            for shard, doc_ids, offsets, *postings in zip(
-                *(column.to_pylist() for column in batch.columns), strict=True
-            ):
+            for row in range(batch.num_rows):  # one by one, as each holds many documents
+                shard, doc_ids, offsets, *postings = (column[row].as_py() for column in batch.columns)
                 offsets = np.array(offsets, np.int64)
                 found, start = Postings(*postings).search(passages, slack)
                 start = np.maximum(start, 0)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from cyclestats.llm import components
 from cyclestats.llm import near_duplicates as nd
 from cyclestats.llm.components import connected_components
 from cyclestats.llm.phrases import find_passages
@@ -70,9 +71,11 @@ def test_near_duplicates_of_nothing_and_null_ids(spark):
     assert (row.component_id, row.kept) == (None, False)
 
 
-def test_components(spark):
+@pytest.mark.parametrize("room", [1 << 15, 30])
+def test_components(spark, monkeypatch, room):
+    monkeypatch.setattr(components, "TASK_EDGES", room)
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, 50), (50, 60), (7, 7), (60, 100), (None, 3)]
-    got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    got = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()
     assert {r.node: r.component for r in got} == {i: 1 for i in range(1, 41)} | {50: 50, 60: 50, 100: 50}
 
 

@@ -8,6 +8,7 @@ Spark counts these votes per host; every page is then read again along its host'
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from posixpath import commonpath
@@ -41,45 +42,60 @@ INLINE = frozenset(
 VOID = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
+#: Elements of running text: their ids are anchors, and parts of their classes say little.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre".split())
+HEADINGS = frozenset("h1 h2 h3".split())
+#: Elements nested deeper than this count as part of those around them, as in browsers.
+MAX_DEPTH = 512
 #: Start tags that end an open element of the same group, as browsers read them.
 ENDED_BY_NEXT = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td"}
 
+#: A comment, a script or style, a tag or a declaration. What isn't closed goes on to the page's end,
+#: and a quote only opens a value right after an equals sign, as browsers read it.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style)\b.*?(?:</\1[^>]*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""
-    r"|<[!?][^>]*>|<[/a-zA-Z][^<>]*\Z",
+    r"|<(script|style)\b.*?(?:</\1[^>]*+(?:>|\Z)|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))*+)(?:>|\Z)"""
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORDS = re.compile(r"[a-z]+")
+_IN_ARTICLE = re.compile(r"/article(?![^./])")
 
 
 class _Element:
     """An open element; `doubts` are the shares of the prose that it and those around it need.
 
-    Elements whose names speak against them are only read if they hold more than that.
+    Elements whose names speak against them are only read if they hold more than that. `skipped` is
+    `but_headings` in the header of an article, which may hold its title.
     """
 
     __slots__ = ("tag", "path", "skipped", "link", "doubts")
 
-    def __init__(self, tag: str, path: str, skipped: bool, link: bool, doubts: tuple[list[float], ...]):
+    def __init__(self, tag: str, path: str, skipped: str, link: bool, doubts: tuple[list[float], ...]):
         self.tag, self.path, self.skipped, self.link, self.doubts = tag, path, skipped, link, doubts
 
 
 def _opened(tag: str, attributes: str, parent: _Element) -> _Element:
-    path, skipped = parent.path, parent.skipped or tag in SKIPPED_TAGS
+    path, skipped = parent.path, parent.skipped
+    if skipped == "but_headings" and tag in HEADINGS:
+        skipped = ""
+    elif tag == "header" and not skipped and _IN_ARTICLE.search(path):
+        skipped = "but_headings"
+    elif tag in SKIPPED_TAGS:
+        skipped = "all"
     label, needed = tag, 0.0
     if attributes:
         for name, *values in _NAMES.findall(attributes):
             value = "".join(values).lower()
             # A part of a name may say it (class="post-comments") or speak of the layout around the
             # article (class="has-sidebar"); a whole name is surer.
-            if tag in ("html", "body"):
+            if tag in ("html", "body") or tag in TEXT_TAGS and name.lower() == "id":
                 pass
             elif not SKIPPED_NAMES.isdisjoint(value.split()):
                 needed = max(needed, 0.5 if tag in MARKED else 0.9)
-            elif tag not in MARKED and not SKIPPED_NAMES.isdisjoint(_WORDS.findall(value)):
+            elif tag not in MARKED and tag not in TEXT_TAGS and not SKIPPED_NAMES.isdisjoint(_WORDS.findall(value)):
                 needed = max(needed, 0.5)
             if name.lower() == "class":
                 label += "".join(f".{c}" for c in sorted(re.sub(r"\d+", "#", value).replace("/", "|").split()))
@@ -96,9 +112,14 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
     characters are outside links.
     """
     blocks: list[tuple[str, str, int, tuple[list[float], ...]]] = []
-    stack = [_Element("", "/page", False, False, ())]
+    stack = [_Element("", "/page", "", False, ())]
     parts: list[str] = []
     prose = at = 0
+    opened: Counter[str] = Counter()  # elements in the stack by tag
+
+    def close_from(depth: int) -> None:
+        opened.subtract(element.tag for element in stack[depth:])
+        del stack[depth:]
 
     def end_block() -> None:
         nonlocal prose
@@ -128,18 +149,19 @@ def read_blocks(html: str) -> list[tuple[str, str, int]]:
         if tag not in INLINE:
             end_block()
         if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if opened[tag] > 0:
+                close_from(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag not in VOID:
             if group := ENDED_BY_NEXT.get(tag):
                 for i in range(len(stack) - 1, 0, -1):
                     if ENDED_BY_NEXT.get(stack[i].tag) == group:
-                        del stack[i:]
+                        close_from(i)
                         break
                     if stack[i].tag in CONTAINERS or stack[i].tag in ("ul", "ol", "dl", "table"):
                         break
-            stack.append(_opened(tag, token[4], stack[-1]))
+            if len(stack) < MAX_DEPTH:
+                stack.append(_opened(tag, token[4], stack[-1]))
+                opened[tag] += 1
     add(html[at:])
     end_block()
     total = sum(block[2] for block in blocks)
@@ -156,8 +178,11 @@ def main_container(blocks: list[tuple[str, str, int]], share: float) -> str | No
     The article is all of the outermost main or article element with at least `share` of the
     page's prose; without one, it is every block with prose.
     """
-    weights: dict[str, int] = {}
+    own: Counter[str] = Counter()
     for path, _, prose in blocks:
+        own[path] += prose
+    weights: dict[str, int] = {}
+    for path, prose in own.items():
         while path:
             weights[path] = weights.get(path, 0) + prose
             path = path.rpartition("/")[0]
@@ -171,9 +196,9 @@ def main_container(blocks: list[tuple[str, str, int]], share: float) -> str | No
     ]
     if marked:
         outer = min(marked, key=lambda path: (path.count("/"), -weights[path], path))
-        paths = [path for path, _, _ in blocks if f"{path}/".startswith(f"{outer}/")]
+        paths = [path for path in own if f"{path}/".startswith(f"{outer}/")]
     else:
-        paths = [path for path, _, prose in blocks if prose]
+        paths = [path for path, prose in own.items() if prose]
     return commonpath(paths)
 
 

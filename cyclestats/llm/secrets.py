@@ -27,8 +27,13 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{32,}")
+#: The header of a signed token, and its claims and signature.
+TOKEN_HEADER = re.compile(r"eyJ[A-Za-z0-9_-]++")
+TOKEN_REST = re.compile(r"\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
+#: How a private key starts in base64, also after a line break written as \n or in a path.
+KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+])|(?<=\\[nr]))(?:M|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/]{31,}+")
+#: What may stand between the letters of a key: its lines may be indented, or breaks written as \n.
+_BREAKS = r"(?:\s|\\[nr])*+"
 HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 
 _NAMES = re.compile(r"(?ai:passw|secret|token|api_?key)")
@@ -37,6 +42,9 @@ _RUN_BYTES = np.isin(
     np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-.=")
 )
 _OPENSSH = b"openssh-key-v1\0"
+_OPENSSH_BODY = re.compile(rf"[A-Za-z0-9+/]++(?:{_BREAKS}[A-Za-z0-9+/]++)*+={{0,2}}")
+#: Object identifiers of password-based ciphers start so (PKCS #5 and #12).
+_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _FINDINGS = "array<struct<kind:string, start:int, end:int>>"
 
 
@@ -66,44 +74,53 @@ def _der_head(data: bytes) -> tuple[int, int] | None:
 
 
 def _is_private_key(value: bytes) -> bool:
-    """Whether a DER value is an RSA, elliptic-curve or wrapped private key."""
+    """Whether a DER value is an RSA, DSA, elliptic-curve, wrapped or encrypted private key."""
     outer = _der_items(value)
     if [tag for tag, _ in outer] != [0x30]:
         return False
     fields = _der_items(outer[0][1])
     tags = [tag for tag, _ in fields]
+    if tags == [0x30, 0x04]:  # the cipher, and the key encrypted with it
+        return any(tag == 0x06 and what.startswith(_CIPHERS) for tag, what in _der_items(fields[0][1])[:1])
     if tags[:3] == [0x02, 0x30, 0x04]:  # version, algorithm, wrapped key
         return _der_items(fields[1][1])[:1] != [] and _der_items(fields[1][1])[0][0] == 0x06
     if tags[:2] == [0x02, 0x04]:  # version, elliptic-curve scalar
         return fields[0][1] == b"\x01" and len(fields[1][1]) >= 20
-    return len(tags) >= 9 and set(tags[:9]) == {0x02} and len(fields[1][1]) >= 32
+    # DSA has six numbers, RSA nine; the first is the version.
+    return set(tags) == {0x02} and len(tags) in (6, 9) and len(fields[1][1]) >= 32
 
 
 def _private_key_end(text: str, start: int) -> int | None:
     """Where a base64 private key that starts here ends, over line breaks; None if it is none."""
-    first = text[start : start + 32]
-    try:
-        head = base64.b64decode(first)
-    except binascii.Error:
-        return None
+    head = base64.b64decode(text[start : start + 32])
     if head.startswith(_OPENSSH):
         name = int.from_bytes(head[15:19], "big")  # a length before the cipher's name
-        end = re.compile(r"[A-Za-z0-9+/\r\n]*={0,2}").match(text, start).end()
-        return end if 0 < name <= 64 else None
-    if head[0] != 0x30 or (sizes := _der_head(head)) is None or sum(sizes) > 1 << 16:
+        return _OPENSSH_BODY.match(text, start).end() if 0 < name <= 64 else None
+    sizes = _der_head(head)
+    # A version or a cipher comes first.
+    if head[0] != 0x30 or sizes is None or sum(sizes) > 1 << 16 or head[sizes[0]] not in (0x02, 0x30):
         return None
     letters = -(-sum(sizes) // 3) * 4
-    body = re.compile(r"(?:[A-Za-z0-9+/=][\r\n]*){%d}" % (letters - 1) + "[A-Za-z0-9+/=]")
-    found = body.match(text, start)
+    found = re.compile(f"(?:[A-Za-z0-9+/=]{_BREAKS}){{{letters - 1}}}[A-Za-z0-9+/=]").match(text, start)
     if found is None:
         return None
     try:
-        value = base64.b64decode(re.sub(r"[\r\n]", "", found[0]), validate=True)
+        value = base64.b64decode(re.sub(r"\s|\\[nr]", "", found[0]), validate=True)
     except binascii.Error:
         return None
     return found.end() if _is_private_key(value) else None
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while header := TOKEN_HEADER.search(text, at):
+        at = header.end()
+        if rest := TOKEN_REST.match(text, at):
+            at = rest.end()
+            if _is_signed_token(text[header.start() : at]):
+                yield header.start(), at
+
+
 def _is_signed_token(token: str) -> bool:
     try:
         header, claims = (
@@ -122,11 +139,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     ]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text) if len(m[0]) >= 24]
-    found += [
-        ("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if _is_signed_token(m[0])
-    ]
+    found += [("signed_token", *span) for span in _signed_tokens(text)]
     past = 0
-    for run in ENCODED.finditer(text):
+    for run in KEY_START.finditer(text):
         if run.start() >= past and (end := _private_key_end(text, run.start())):
             found.append(("private_key", run.start(), end))
             past = end

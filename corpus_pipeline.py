@@ -1,4 +1,9 @@
-"""Turns raw documents into packed training sequences, one written stage after another."""
+"""Turns raw documents into packed training sequences, one written stage after another.
+
+Each stage takes and returns whole documents, with all columns that the table has, whatever they are
+called; only packing returns pieces. Null and empty texts are documents like others: clean, without
+copies, passages or secrets. Empty tables go through.
+"""
 
 from __future__ import annotations
 
@@ -21,44 +26,56 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _numbered_columns(docs: DataFrame) -> DataFrame:
+    """Names all columns but doc_id and text by number, so that a stage can add its own."""
+    return docs.toDF(*(n if n in ("doc_id", "text") else f"column{i}" for i, n in enumerate(docs.columns)))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that are likelier toxic than not, by the folder's labels."""
+    """Drops documents that are likelier toxic than not, by the folder's labels.
+
+    Repeated rows are judged alike, so all of them stay or go.
+    """
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out())
     model = train_toxicity(docs, labels)
-    return score_toxicity(docs, model).where("score < 0.5").drop("score")
+    scored = score_toxicity(_numbered_columns(docs), model)
+    return scored.where("score < 0.5").drop("score").toDF(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of copies and near copies."""
-    keyed = docs.withColumn("row_key", _row_key())
+    """Keeps one document of each group of copies and near copies, by runs of five words.
+
+    Of rows that repeat with one id and text, one stays; rows without text all stay, each once.
+    """
+    keyed = _numbered_columns(docs).withColumn("row_key", _row_key())
     groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
     kept = stored(groups.where("kept").select(F.col("doc_id").alias("row_key")).distinct(), "kept")
     same = Window.partitionBy("row_key").orderBy("row_key")
-    return (
-        keyed.join(kept, "row_key")
-        .withColumn("copy", F.row_number().over(same))
-        .where("copy = 1")
-        .select(docs.columns)
-    )
+    one = keyed.join(kept, "row_key").withColumn("copy", F.row_number().over(same)).where("copy = 1")
+    return one.drop("row_key", "copy").toDF(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of a benchmark item."""
+    """Drops documents that hold a passage of a benchmark item; repeated rows stay or go together."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     found = find_passages(docs.select(_row_key().alias("doc_id"), "text"), items)
     hit = stored(
         found.where("size(spans) > 0").select(F.col("doc_id").alias("row_key")).distinct(), "hit"
     )
-    return docs.withColumn("row_key", _row_key()).join(hit, "row_key", "left_anti").select(docs.columns)
+    clean = _numbered_columns(docs).withColumn("row_key", _row_key()).join(hit, "row_key", "left_anti")
+    return clean.drop("row_key").toDF(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Masks credentials; every document stays."""
+    """Masks credentials and counts the characters anew; every row stays, repeated ones too."""
     return redact_secrets(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of all documents in sequences of 1024, by the tokenizer in TOKENIZER_DIR."""
+    """Token ids of all documents in sequences of 1024, by the tokenizer in TOKENIZER_DIR.
+
+    Every row is packed, repeated ones too; a null text is an end token alone.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

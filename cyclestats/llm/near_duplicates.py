@@ -35,6 +35,8 @@ DESCENTS = 8
 LARGE_CLUSTER = 2000
 MEAN_SHINGLES = 1000
 _PIVOTS = 64
+#: Tasks that share the copies of one text when they are named after the first of them.
+COPY_PARTS = 16
 #: Four standard deviations below the threshold, a share of TOKENS that pairs rarely fall under.
 _SLACK = 0.2
 
@@ -329,10 +331,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .groupBy("digest")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
         .where("n > 1")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COPY_PARTS - 1))))
     )
     # Equal sets are one document from here on.
+    parted = sketches.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).cast("int"))
     named = stored(
-        sketches.join(copies, "digest", "left").select(
+        parted.join(copies, ["digest", "part"], "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("first", "doc_id").alias("first"),

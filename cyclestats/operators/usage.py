@@ -8,11 +8,12 @@ half-up, which makes them independent of partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestats.config import DayTypeLabels
 from cyclestats.functions.labels import day_type
+from cyclestats.functions.time import hour_floor
 from cyclestats.functions.measures import (
     approx_lower_median,
     exact_lower_median,
@@ -199,3 +200,48 @@ def duration_by_distance_band(featured: DataFrame, edges: tuple[float, ...] = DI
         "distance_band", "rideable_type", "total_rides", mean_minutes("avg_duration_minutes"),
         "median_duration_min",
     )
+
+
+def usage_cube(featured: DataFrame, labels: DayTypeLabels = DayTypeLabels(), exact_median: bool = True) -> DataFrame:
+    """All subtotals of the hourly usage by day type, rider type and start hour.
+
+    `summed_over` names the dimensions that a row sums over; a NULL rider type that it doesn't name
+    stands for trips without one.
+    """
+    dimensions = {"is_weekend": "day_type", RIDER: RIDER, "start_hour": "start_hour"}
+    summed = [F.when(F.grouping(c) == 1, name) for c, name in dimensions.items()]
+    cube = featured.cube(*dimensions).agg(F.concat_ws(",", *summed).alias("summed_over"), *duration_measures(exact_median))
+    return cube.select(
+        "summed_over",
+        F.when(F.col("is_weekend").isNotNull(), day_type(F.col("is_weekend"), labels)).alias("day_type"),
+        RIDER,
+        "start_hour",
+        "total_rides",
+        mean_minutes("avg_duration_minutes"),
+        "median_duration_min",
+    )
+
+
+def trips_under_way(clean: DataFrame) -> DataFrame:
+    """Trips that start and end at each time at which any does, and those under way from then on.
+
+    The running sum restarts every hour, on top of what the hours before left under way, so no task
+    needs all times. An hour has one row per distinct time, however many trips share it.
+    """
+    ends = F.array(
+        F.struct(F.col("started_at").alias("changed_at"), F.lit(1).alias("started"), F.lit(0).alias("ended")),
+        F.struct(F.col("ended_at").alias("changed_at"), F.lit(0).alias("started"), F.lit(1).alias("ended")),
+    )
+    changes = (
+        clean.select(F.explode(ends).alias("e"))
+        .groupBy("e.changed_at")
+        .agg(F.sum("e.started").alias("started"), F.sum("e.ended").alias("ended"))
+        .withColumn("hour", hour_floor("changed_at"))
+    )
+    change = F.col("started") - F.col("ended")
+    hours = changes.groupBy("hour").agg(F.sum(change).alias("change"))  # one row per hour of the calendar
+    before = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
+    within = F.sum(change).over(Window.partitionBy("hour").orderBy("changed_at"))
+    return changes.join(hours.select("hour", before.alias("before")), "hour").select(
+        "changed_at", "started", "ended", (F.col("before") + within).alias("under_way")
+    )

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cyclestats.operators import fleet, impact, station_names, stations, weather
+from cyclestats.operators import fleet, impact, nearest, station_names, stations, weather
 from cyclestats.plans.inputs import FEATURED_TRIPS_SQL, load_clean, load_stations, load_trips, table_path
 from cyclestats.plans.station_reports import STATION_FLOWS_CTE
 from cyclestats.plans.weather_reports import PREPARED_ALL_HOURS_CTE, weather_prepared_all_hours
@@ -58,6 +58,12 @@ def trips_nearest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
              "rain_condition", "wspd", "wind_condition")
 
 
+def undocked_trip_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest listed station for every start and end that has none."""
+    return nearest.nearest_stations(nearest.undocked_ends(load_trips(spark, data_dir)), load_stations(spark, data_dir)).select(
+        "ride_id", "side", "happened_at", "lat", "lng", "station_id", "distance_km")
+
+
 def rain_spell_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides in each spell of rain against those usual in dry hours."""
     return impact.rain_spells(load_clean(spark, data_dir), weather_prepared_all_hours(spark, data_dir))
@@ -168,3 +174,21 @@ spells AS (
 )
 SELECT *, rides / nullif(expected_rides, 0) AS ride_ratio FROM spells
 """
+
+UNDOCKED_TRIP_STATION_SQL = """
+WITH ends AS (
+  SELECT row_number() OVER () AS n, * FROM (
+    SELECT ride_id, 'start' AS side, started_at AS happened_at, start_lat AS lat, start_lng AS lng
+    FROM trips WHERE start_station_id IS NULL
+    UNION ALL SELECT ride_id, 'end', ended_at, end_lat, end_lng FROM trips WHERE end_station_id IS NULL)
+  WHERE lat IS NOT NULL AND lng IS NOT NULL
+),
+distances AS (
+  SELECT e.*, s.station_id, round(2 * 6371.0 * asin(sqrt(least(1.0,
+           pow(sin((radians(s.lat) - radians(e.lat)) / 2), 2)
+           + cos(radians(e.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lng) - radians(e.lng)) / 2), 2)))), 3) AS distance_km
+  FROM ends e CROSS JOIN stations s
+)
+SELECT ride_id, side, happened_at, lat, lng, station_id, distance_km FROM distances
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY distance_km, station_id) = 1
+"""

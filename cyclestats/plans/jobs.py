@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclestats.config import CleaningRules, ReportSettings, WeatherSettings
-from cyclestats.operators import cleaning, impact, routes, stations, usage, weather
+from cyclestats.operators import cleaning, impact, routes, stations, summaries, usage, weather
 from cyclestats.operators.features import with_features
 from cyclestats.plans.inputs import load_clean, load_featured, load_trips, load_weather
 from cyclestats.schemas import FEATURED_COLUMNS, TRIP_COLUMNS
@@ -235,6 +235,13 @@ def full_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
                        run_dir(spark, "reports"))
 
 
+def rolling_usage_from_daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity of the last 7 and 28 days for every date, from one saved summary per day."""
+    path = run_dir(spark, "daily-summaries")
+    summaries.save_summaries(load_clean(spark, data_dir), path)
+    return summaries.rolling_usage(spark, path)
+
+
 def report_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven reports exported as JSON lines, with their row counts."""
     return export_json(spark, load_featured(spark, data_dir), load_weather(spark, data_dir),

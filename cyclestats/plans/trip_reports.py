@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclestats.operators import usage
-from cyclestats.plans.inputs import FEATURED_TRIPS_SQL, load_featured
+from cyclestats.plans.inputs import FEATURED_TRIPS_SQL, load_clean, load_featured
 
 
 def hourly_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +58,16 @@ def trip_duration_by_distance_band(spark: SparkSession, data_dir: str) -> DataFr
     return usage.duration_by_distance_band(load_featured(spark, data_dir))
 
 
+def usage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly usage with all its subtotals, ready for a dashboard."""
+    return usage.usage_cube(load_featured(spark, data_dir))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bikes are on the road from each start or end of a trip on."""
+    return usage.trips_under_way(load_clean(spark, data_dir))
+
+
 def distance_by_rider_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight-line distance by rider type and bike type."""
     return usage.distance_by_rider_type(load_featured(spark, data_dir))
@@ -147,3 +157,21 @@ SELECT distance_band, rideable_type, count(ride_id) AS total_rides,
        round(CAST(quantile_disc(h, 0.5) AS DOUBLE) / 100, 2) AS median_duration_min
 FROM banded GROUP BY 1, 2
 """
+
+USAGE_CUBE_SQL = FEATURED_TRIPS_SQL + """
+SELECT concat_ws(',', CASE WHEN grouping(day_type) = 1 THEN 'day_type' END,
+                 CASE WHEN grouping(member_casual) = 1 THEN 'member_casual' END,
+                 CASE WHEN grouping(start_hour) = 1 THEN 'start_hour' END) AS summed_over,
+       day_type, member_casual, start_hour, count(*) AS total_rides,
+       CAST((2 * sum(h) + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS avg_duration_minutes,
+       round(CAST(quantile_disc(h, 0.5) AS DOUBLE) / 100, 2) AS median_duration_min
+FROM (SELECT *, CASE WHEN is_weekend THEN 'Vikend' ELSE 'Radni dan' END AS day_type FROM featured)
+GROUP BY CUBE (day_type, member_casual, start_hour)
+"""
+
+TRIPS_UNDER_WAY_SQL = FEATURED_TRIPS_SQL + """
+SELECT changed_at, sum(s)::BIGINT AS started, sum(e)::BIGINT AS ended,
+       (sum(sum(s) - sum(e)) OVER (ORDER BY changed_at))::BIGINT AS under_way
+FROM (SELECT started_at AS changed_at, 1 AS s, 0 AS e FROM clean UNION ALL SELECT ended_at, 0, 1 FROM clean)
+GROUP BY changed_at
+"""

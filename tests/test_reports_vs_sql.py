@@ -16,6 +16,9 @@ CASES = [
     (trip_reports.round_trip_summary_exact_median, trip_reports.ROUND_TRIP_SUMMARY_SQL),
     (trip_reports.distance_by_rider_type, trip_reports.DISTANCE_BY_RIDER_TYPE_SQL),
     (trip_reports.trip_duration_by_distance_band, trip_reports.TRIP_DURATION_BY_DISTANCE_BAND_SQL),
+    (trip_reports.usage_cube, trip_reports.USAGE_CUBE_SQL),
+    (trip_reports.trips_under_way, trip_reports.TRIPS_UNDER_WAY_SQL),
+    (fleet_reports.undocked_trip_station, fleet_reports.UNDOCKED_TRIP_STATION_SQL),
     (station_reports.station_profile_report, station_reports.STATION_PROFILE_SQL),
     (station_reports.station_profile_by_id, station_reports.STATION_PROFILE_BY_ID_SQL),
     (station_reports.busiest_stations, station_reports.BUSIEST_STATIONS_SQL),

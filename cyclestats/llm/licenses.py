@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cyclestats.llm.components import stored
+
 #: Spellings that mean the same in licences.
 EQUIVALENT_SPELLINGS = (
     ("licence", "license"),
@@ -87,6 +89,25 @@ NOTICES = (
 PUNCTUATION = r"[\x00-/:-`{-¿‐-⁯]+"
 
 
+#: Digests of whole licence texts as `find_licenses` makes them, with the characters digested.
+WHOLE_TEXTS = (
+    ("Apache-2.0", "129294488cadbe2acee6d28d177d42a3acc4e0cfb69893738a3ca4965b35cdf9", 9922),
+    ("Artistic-1.0-Perl", "bc4d0c00d493021b9f3b1041689fa28b4bf980cf2e37601f7cb475a7265e3b93", 5823),
+    ("BSD-3-Clause", "21ce5e311a0ef74591e636cf6d0a236029bcaa0ee86324ac68d5748657aa8651", 1361),
+    ("CC0-1.0", "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e", 6691),
+    ("GFDL-1.2", "bd8e32052e49e6b79fccbdd5dc03f7d40e45a8e895e3ecb79394b97961ffb127", 19582),
+    ("GFDL-1.3", "e7579a53c7b8214f091590d94bfe39deb978a080895ca5506448b8baf4f77985", 22012),
+    ("GPL-1.0", "37f380f152339f34a15db620545eb53f0b5c7d9e6a9542aa09ed0d22f186920f", 11762),
+    ("GPL-2.0", "ae2be2aaa68f5e52ef402874fc8c7c691879b445cb12e49d84f88168cc2d7dd6", 17113),
+    ("GPL-3.0", "42de4913c0ec220db6e274a84efcdc7a52715762d22943334032232048072bc1", 33398),
+    ("LGPL-2.0", "bea988245c65edbddad6f43ff12ca2472c232324e916d42648b90eac944d833e", 24126),
+    ("LGPL-2.1", "ed875dac9045cba09a17867210991f3a4a82f80b82096b054560a3a8dae9d692", 25213),
+    ("LGPL-3.0", "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be", 7104),
+    ("MPL-1.1", "26ba73e836ecb04fe87d5eca80ca27cff1afa2d7683455be1517bd23b8d27986", 22448),
+    ("MPL-2.0", "9eab7902f21bef0326dee4ed0cae1402c781cbf1f8e3dbeed6fbe176d641bb13", 14342),
+)
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """Licence and text of every known licence and notice."""
     notices = [
@@ -100,10 +121,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    """The line's words in lower case, without punctuation; none if it is a copyright line."""
-    copyright_line = r"^[\s#/*;-]*(copyright|\(c\)|©)\s*(\(c\)|©)?\s*\d{4}"
+    """The line's words in lower case, without punctuation; none if it is a copyright line.
+
+    Such a line starts with the sign, or with the word or "(c)" and names a year.
+    """
+    copyright_line = r"^[\s#/*;-]*((copyright\s*)?©|copyright\s*\(c\)|(copyright|\(c\)).*\b(19|20)\d\d\b)"
     words = F.trim(F.regexp_replace(F.lower(line), PUNCTUATION, " "))
-    return F.when(F.lower(F.left(line, F.lit(80))).rlike(copyright_line), "").otherwise(
+    return F.when(F.lower(F.left(line, F.lit(120))).rlike(copyright_line), "").otherwise(
         F.trim(F.replace(words, F.lit("all rights reserved"), F.lit("")))
     )
 
@@ -136,12 +160,18 @@ def find_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     give their matches; an empty table gives no rows; columns other than doc_id and text are
     ignored.
     """
-    known = known if known is not None else known_licenses(docs.sparkSession)
+    spark = docs.sparkSession
+    texts = known if known is not None else known_licenses(spark)
     digests = (
-        known.select("license", _one_spelling(_text_and_lines(F.col("text"))[0]).alias("text"))
+        texts.select("license", _one_spelling(_text_and_lines(F.col("text"))[0]).alias("text"))
         .where("text <> ''")
-        .groupBy(F.sha2("text", 256).alias("digest"))
-        .agg(F.min("license").alias("license"), F.max(F.length("text")).alias("size"))
+        .select("license", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"))
+    )
+    if known is None:
+        digests = digests.union(spark.createDataFrame(list(WHOLE_TEXTS), "license string, digest string, size int"))
+    # Written first, so that Spark knows its size and broadcasts it if it is small.
+    digests = stored(
+        digests.groupBy("digest").agg(F.min("license").alias("license"), F.max("size").alias("size")), "digests"
     )
     longest = digests.agg(F.max("size")).first()[0] or 0
     return (

@@ -116,7 +116,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     learned_from = docs.where(~F.coalesce(held_out, F.lit(False)))
-    return score_texts(docs, learned_from).withColumn("held_out", held_out)
+    scores = score_texts(docs, learned_from)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

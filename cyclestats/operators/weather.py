@@ -16,9 +16,8 @@ from cyclestats.functions.labels import rain_condition, temperature_band, wind_c
 from cyclestats.functions.time import hour_floor, utc_hour, utc_to_local
 from cyclestats.schemas import PREPARED_WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_TIME_PARTS
 
-# Largest prepared weather table joined by broadcast: one row per hour, so 1,000,000 rows
-# cover more than a century of hourly observations (about 50 MB).
-MAX_BROADCAST_WEATHER_ROWS = 1_000_000
+# Largest table, measured as text, that is joined by broadcast.
+MAX_BROADCAST_BYTES = 100 << 20
 
 
 def select_weather_columns(weather: DataFrame, *others: str) -> DataFrame:
@@ -96,14 +95,15 @@ def row_bound(settings: WeatherSettings) -> int | None:
     return MONTH_HOURS if settings.period is not None else None
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WEATHER_ROWS,
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES,
                        known_bound: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its size is proven small: by ``known_bound`` if given,
-    else by counting its rows. Otherwise leave the join strategy to Spark (a shuffle join,
-    with AQE splitting skewed keys)."""
-    if known_bound is not None and known_bound <= max_rows:
+    """Mark ``df`` for broadcast when its size is proven small: by ``known_bound``, the rows it
+    has at most, if given, else by measuring its rows as text. Otherwise leave the join strategy
+    to Spark (a shuffle join, with AQE splitting skewed keys)."""
+    if known_bound is not None and known_bound <= MONTH_HOURS:
         return F.broadcast(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def attach_weather(featured: DataFrame, prepared: DataFrame, how: str = "inner",

@@ -93,8 +93,8 @@ def start_dedup_sink(stream: DataFrame, target: StreamTarget, available_now: boo
     return _start(writer, target, available_now).start(target.sink)
 
 
-def _upsert(agg: DataFrame, target: StreamTarget, available_now: bool) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_writer(target.sink))
+def _upsert(agg: DataFrame, target: StreamTarget, available_now: bool, keys: list[str]) -> StreamingQuery:
+    writer = agg.writeStream.outputMode("update").foreachBatch(upsert_writer(target.sink, keys))
     return _start(writer, target, available_now).start()
 
 
@@ -112,7 +112,7 @@ def start_hourly_usage(stream: DataFrame, target: StreamTarget, available_now: b
         F.sum(minutes_h()).alias("sum_h"),
         F.count("duration_minutes").alias("n_min"),
     )
-    return _upsert(agg, target, available_now)
+    return _upsert(agg, target, available_now, HOURLY_KEYS)
 
 
 def hourly_usage_view(spark: SparkSession, sink: str, labels: DayTypeLabels = DayTypeLabels()) -> DataFrame:
@@ -144,7 +144,7 @@ def start_hourly_windows(stream: DataFrame, target: StreamTarget, available_now:
         .agg(F.count(F.lit(1)).alias("rides"))
         .drop("window")
     )
-    return _upsert(agg, target, available_now)
+    return _upsert(agg, target, available_now, WINDOW_KEYS)
 
 
 def hourly_windows_view(spark: SparkSession, sink: str) -> DataFrame:
@@ -164,7 +164,7 @@ def start_station_departures(stream: DataFrame, target: StreamTarget, available_
         F.count_if(F.col(RIDER) == "member").alias("member_departures"),
         F.max("started_at").alias("last_departure"),
     )
-    return _upsert(agg, target, available_now)
+    return _upsert(agg, target, available_now, ["start_station_id"])
 
 
 def station_departures_view(spark: SparkSession, sink: str) -> DataFrame:
@@ -189,7 +189,7 @@ def start_rain_impact(stream: DataFrame, prepared_weather: DataFrame, target: St
         F.sum(minutes_h()).alias("sum_h"),
         F.count("duration_minutes").alias("n_min"),
     )
-    return _upsert(agg, target, available_now)
+    return _upsert(agg, target, available_now, RAIN_KEYS)
 
 
 def rain_impact_view(spark: SparkSession, sink: str) -> DataFrame:

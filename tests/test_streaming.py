@@ -12,6 +12,7 @@ from cyclestats.operators import usage
 from cyclestats.plans.inputs import load_clean, load_featured, load_trips
 from cyclestats.plans.weather_reports import prepared_weather, rain_impact_report
 from cyclestats.streaming import trips as st
+from cyclestats.streaming.sinks import read_upserts, upsert_writer
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +156,16 @@ def test_streams_read_a_table_folder(spark, sf0001, tmp_path):
     ids = load_trips(spark, sf0001).where("ride_id IS NOT NULL").select("ride_id").distinct().count()
     for folder in (str(tmp_path), sf0001):
         assert streams.stream_dedup_by_ride_id(spark, folder).count() == ids
+
+
+def test_readers_start_from_the_latest_snapshot(spark, tmp_path):
+    path = str(tmp_path / "sink")
+    write = upsert_writer(path, ["k"], snapshot_every=3)
+    with pytest.raises(FileNotFoundError):
+        read_upserts(spark, path, ["k"])
+    for n in range(8):
+        write(spark.createDataFrame([(n % 4, n), (9, n)], "k int, v int"), n)
+    write(spark.createDataFrame([(1, 5), (9, 5)], "k int, v int"), 5)  # a batch that is replayed
+    rows = read_upserts(spark, path, ["k"])
+    assert sorted(map(tuple, rows.collect())) == [(0, 4), (1, 5), (2, 6), (3, 7), (9, 7)]
+    assert {f.split("/")[-2] for f in rows.inputFiles()} == {"snapshot=5", "batch=6", "batch=7"}

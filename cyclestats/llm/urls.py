@@ -3,6 +3,8 @@
 A host's paths form a tree. At each level, segments that are rare, or whose labelled URLs are
 blocked about as often as those of their siblings, become one wildcard branch. A template is
 rejected when its labelled URLs, smoothed by those of the branches above it, are almost all bad.
+A tree over all hosts comes first: what it says of a path counts as some labelled URLs on each host,
+so hosts without labelled URLs have distinct branches too.
 Only distinct path shapes with their counts go through the tree, never single URLs.
 """
 
@@ -54,11 +56,13 @@ def path_templates(
     min_share: float = 0.01,
     z: float = 2.58,
     smoothing: float = 5.0,
+    elsewhere: DataFrame | None = None,
 ) -> DataFrame:
     """The template of every distinct (host, shape) and its smoothed share of blocked URLs.
 
     `urls` has host, shape (an array of segments) and blocked (true, false or null if unlabelled).
-    Segments below `depth` count as one.
+    Segments below `depth` count as one. `elsewhere` has the share of blocked URLs (rate) that shapes
+    have on all hosts together; it counts as `smoothing` labelled URLs of each shape here.
     """
     spark = urls.sparkSession
 
@@ -77,6 +81,18 @@ def path_templates(
         ),
         "url_shapes",
     )
+    if elsewhere is not None:
+        known = F.when(F.col("rate").isNotNull(), F.lit(smoothing)).otherwise(0.0)
+        tree = stored(
+            tree.join(elsewhere.select("shape", "rate"), "shape", "left").select(
+                "host",
+                "shape",
+                "urls",
+                (F.col("labelled") + known).alias("labelled"),
+                (F.col("bad") + known * F.coalesce("rate", F.lit(0.0))).alias("bad"),
+            ),
+            "url_shapes",
+        )
     total = tree.agg((F.sum("bad") / F.nullif(F.sum("labelled"), F.lit(0))).alias("r")).first()
     hosts = tree.groupBy("host").agg(*counts)
     rate = (F.col("bad") + smoothing * (total.r or 0.0)) / (F.col("labelled") + smoothing)
@@ -115,13 +131,16 @@ def path_templates(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, reject_at: float = 0.8
+    pages: DataFrame,
+    rules: Sequence[tuple[str, str]] = RULES,
+    reject_at: float = 0.8,
+    labels: DataFrame | None = None,
 ) -> DataFrame:
     """Allows or blocks the url of every page.
 
-    The longest fitting rule decides. The URLs that rules decide are the labelled examples for the
-    others: such a URL is blocked if its template's smoothed share of blocked URLs reaches
-    `reject_at`. Returns page_id, host, path, rule, verdict and template (null where a rule
+    The longest fitting rule decides. The URLs that rules decide are labelled examples for the
+    others, and so are those of `labels` (url, blocked), if given: a URL without a rule is blocked if
+    its template's smoothed share of blocked URLs reaches `reject_at`. Returns page_id, host, path, rule, verdict and template (null where a rule
     decided). A null url, or one without `://`, has an empty host and path and is judged like any
     other; repeated rows are judged alike; an empty table gives no rows; other columns are ignored.
     """
@@ -129,12 +148,18 @@ def judge_urls(
     blocked = F.col("rule").isin([rule for rule, v in verdict.items() if v == "block"])
     # Numbers are variable whatever their frequency.
     shape = F.filter(F.split(F.regexp_replace("path", r"\d+", "#"), "/"), lambda s: s != "")
+    examples = ["host", "shape", "blocked"]
     urls = (
         with_host_and_path(pages.select("page_id", "url"))
         .withColumns({"rule": matching_rule(rules), "shape": shape})
         .withColumn("blocked", blocked)
     )
-    templates = path_templates(urls.select("host", "shape", "blocked"))
+    seen = urls.select(*examples)
+    if labels is not None:
+        labelled = with_host_and_path(labels.select("url", F.col("blocked").cast("boolean")))
+        seen = seen.union(labelled.withColumn("shape", shape).select(*examples))
+    everywhere = path_templates(seen.withColumn("host", F.lit("")))
+    templates = path_templates(seen, elsewhere=everywhere)
     by_template = F.when(F.col("rate") >= reject_at, "block").otherwise("allow")
     return urls.join(templates, ["host", "shape"], "left").select(
         "page_id",

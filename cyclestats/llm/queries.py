@@ -115,8 +115,7 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """log10 probability of every document under a language model of six sevenths of them."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    learned_from = docs.where(~F.coalesce(held_out, F.lit(False)))
-    scores = score_texts(docs, learned_from)
+    scores = score_texts(docs, ~F.coalesce(held_out, F.lit(False)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

@@ -40,7 +40,7 @@ def flow_rank(clean: DataFrame, work_dir: str, damping: float = 0.85, tol: float
     zero-weight self loop per station makes every station receive a row). After each job
     the vector is written as Parquet under ``work_dir`` (a shared folder), which cuts the
     lineage and survives a lost executor; iteration stops once the relative L1 change over
-    a job is below ``tol``. The graph has at most one edge per station pair, however many
+    a job is below ``tol``, and fails if that takes over ``max_iter`` steps. The graph has at most one edge per station pair, however many
     trips there are.
     """
     spark = clean.sparkSession
@@ -84,6 +84,9 @@ def flow_rank(clean: DataFrame, work_dir: str, damping: float = 0.85, tol: float
         x = nxt
         if change["delta"] <= tol * change["total"]:
             break
+    else:
+        probs.unpersist()
+        raise RuntimeError(f"station ranks still change after {done} steps; allow more or a higher tolerance")
     probs.unpersist()
     total = x.agg(F.sum("x")).first()[0]
     return x.join(nodes, "station_id").select(

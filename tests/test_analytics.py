@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cyclestats.operators import models, network, weather
@@ -46,6 +47,12 @@ def test_pagerank_small_graph(spark, tmp_path):
     assert abs(sum(v for v, _ in got.values()) - 1) < 1e-12
 
 
+def test_ranks_that_still_change_are_an_error(spark, tmp_path):
+    rows = [trip(ride_id=f"{a}{b}", start_station_id=a, end_station_id=b) for a, b in ("AB", "BC", "CA", "AC")]
+    with pytest.raises(RuntimeError, match="after 2 steps"):
+        network.flow_rank(trips_df(spark, rows), str(tmp_path / "pr"), max_iter=2, steps_per_job=2)
+
+
 def test_pagerank_on_table(spark, sf0001):
     got = {r.station_id: r.rank for r in analytics.station_flow_rank(spark, sf0001).collect()}
     pairs = [(r[0], r[1], r[2]) for r in load_clean(spark, sf0001)

@@ -7,13 +7,13 @@ equi-join on that key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cyclestats.config import WeatherSettings
 from cyclestats.functions.geo import haversine_km
 from cyclestats.functions.labels import rain_condition, temperature_band, wind_condition
-from cyclestats.functions.time import hour_floor, utc_hour, utc_to_local
+from cyclestats.functions.time import hour_floor, local_to_utc, utc_hour, utc_to_local
 from cyclestats.schemas import PREPARED_WEATHER_COLUMNS, WEATHER_MEASURES, WEATHER_TIME_PARTS
 
 # Largest table, measured as text, that is joined by broadcast.
@@ -85,6 +85,53 @@ def prepare_weather(weather: DataFrame, settings: WeatherSettings = WeatherSetti
     ).select(*per, *PREPARED_WEATHER_COLUMNS)
 
 
+def fill_gaps(prepared: DataFrame, nearby: DataFrame, settings: WeatherSettings = WeatherSettings()) -> DataFrame:
+    """Every New York hour from the first to the last of ``prepared``, with its gaps filled.
+
+    A missing measure is the lower median of the stations in ``nearby`` (prepared per station)
+    for that hour. Without any, temperature and wind come from the nearest hour that has a
+    value, the earlier one if two are as near; rain stays unknown. ``filled`` lists the filled
+    measures. The windows run over one row per hour, however many trips or stations there are.
+    """
+    measures = ("temp", "prcp", "wspd")
+    hours = prepared.agg(F.min("ts_join_key").alias("a"), F.max("ts_join_key").alias("b")).select(
+        F.explode(F.expr("sequence(a, b, INTERVAL 1 HOUR)")).alias("ts_join_key")
+    )
+    # Hours that the spring clock change skips don't survive the way to UTC and back.
+    back = utc_to_local(local_to_utc("ts_join_key", settings.zone), settings.zone)
+    hours = hours.filter(back == F.col("ts_join_key"))
+    medians = nearby.groupBy("ts_join_key").agg(
+        *(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {m})").alias(f"near_{m}") for m in measures)
+    )
+    own = prepared.select("ts_join_key", *(F.col(m).alias(f"own_{m}") for m in measures))
+    known = hours.join(own, "ts_join_key", "left").join(medians, "ts_join_key", "left").select(
+        "ts_join_key", *(f"own_{m}" for m in measures),
+        *(F.coalesce(f"own_{m}", f"near_{m}").alias(m) for m in measures),
+    )
+    in_order = Window.orderBy("ts_join_key")
+    before = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    after = in_order.rowsBetween(0, Window.unboundedFollowing)
+
+    def nearest(m: str) -> Column:
+        found = F.when(F.col(m).isNotNull(), F.struct("ts_join_key", m))
+        last, following = F.last(found, True).over(before), F.first(found, True).over(after)
+        later = following["ts_join_key"] - F.col("ts_join_key") < F.col("ts_join_key") - last["ts_join_key"]
+        return F.when(last.isNull() | later, following[m]).otherwise(last[m])
+
+    full = known.withColumns({"temp": nearest("temp"), "wspd": nearest("wspd")})
+    filled = [F.when(F.col(f"own_{m}").isNull() & F.col(m).isNotNull(), F.lit(m)) for m in measures]
+    return full.select(
+        "ts_join_key",
+        "temp",
+        temperature_band(F.col("temp"), settings).alias("temp_category"),
+        "prcp",
+        rain_condition(F.col("prcp"), settings).alias("rain_condition"),
+        "wspd",
+        wind_condition(F.col("wspd"), settings).alias("wind_condition"),
+        F.array_compact(F.array(*filled)).alias("filled"),
+    )
+
+
 # Hour keys of one calendar month, UTC or local: at most 31 days of 24 hours.
 MONTH_HOURS = 31 * 24
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclestats.config import WeatherSettings
 from cyclestats.operators import impact, weather
-from cyclestats.plans.inputs import FEATURED_TRIPS_SQL, load_featured, load_weather
+from cyclestats.plans.inputs import FEATURED_TRIPS_SQL, load_featured, load_weather, table_path
 
 DEFAULT = WeatherSettings()
 LOCAL_PERIOD = replace(DEFAULT, period_basis="local")
@@ -53,6 +53,16 @@ def weather_dst_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.dst_duplicates(load_weather(spark, data_dir))
 
 
+def weather_gaps_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city's weather for every hour, completed from surrounding stations and hours."""
+    nearby = spark.read.parquet(table_path(data_dir, "weather_observations"))
+    return weather.fill_gaps(
+        prepared_weather(spark, data_dir, ALL_HOURS),
+        weather.prepare_weather(nearby, ALL_HOURS, "weather_station_id"),
+        ALL_HOURS,
+    )
+
+
 def weather_missing_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours of October 2024 (UTC) without a weather row."""
     year, month = DEFAULT.period

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Edges in a block of stations, on average.
+BLOCK_EDGES = 100_000
+
+
 def trip_graph(clean: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Nodes (every start or end station id) with their out-weight, and weighted edges.
 
@@ -39,69 +46,99 @@ def _weights(products: np.ndarray) -> np.ndarray:
     return found / found.sum()
 
 
+def _packed(table: pa.Table) -> pa.Table:
+    """The edges between two blocks as one row of arrays."""
+    row = table.select(["from_block", "to_block"]).slice(0, 1)
+    for c in ("start", "end", "share"):
+        row = row.append_column(c, pa.array([table[c].to_numpy().tobytes()]))
+    return row
+
+
+def _sent(state: tuple) -> Iterator[tuple]:
+    """What a block's stations pass on in one step, by the block that receives it."""
+    block, (vectors, links) = state
+    yield block, vectors
+    for to, start, end, share in links or ():
+        yield to, np.bincount(end, vectors[-1, start] * share)
+
+
 def flow_rank(clean: DataFrame, work_dir: str, damping: float = 0.85, tol: float = 1e-12,
-              max_iter: int = 600, steps_per_job: int = 10) -> DataFrame:
+              max_iter: int = 600, steps_per_job: int = 10, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Weighted PageRank of stations: ``r(v) = (1-d)/N + d (Σ_u r(u) w(u,v)/W(u) + D/N)``,
     where ``D`` is the rank held by stations without outgoing trips; ranks sum to 1.
 
     Because the teleport and the dangling mass are both spread uniformly, ``r`` is the
-    normalised solution of ``x = 1/N + d Pᵀx``, which needs no global sum per step. One Spark
-    job chains ``steps_per_job`` steps, each a join of the edge list with the current vector
-    and an aggregation by destination. A zero-weight self loop per station makes every station
-    receive a row, and carries the vectors of earlier steps along. The next job starts from the
-    mix of these vectors that solves the equation best (reduced rank extrapolation), which
-    takes a quarter of the steps that plain repetition needs. Only inner products, a few dozen
-    numbers, reach the driver.
-
-    The vectors of each job are written as Parquet under ``work_dir`` (a shared folder), which
-    cuts the lineage and survives a lost executor. The iteration ends once one more step would
-    change less than ``tol`` of the sum, and fails if that takes over ``max_iter`` steps. The
-    graph has at most one edge per station pair, however many trips there are.
+    normalised solution of ``x = 1/N + d Pᵀx``, which needs no global sum per step. Stations are
+    dealt to blocks of about ``block_edges`` edges, whose vectors and edges are arrays. In a step,
+    each block sends every other one the sums for its stations. The steps run on RDDs, as a query
+    plan of that many joins takes more of the driver's memory than the graph does.
+
+    One Spark job chains ``steps_per_job`` steps and keeps the vectors of all of them. The next
+    job starts from the mix of these vectors that solves the equation best (reduced rank
+    extrapolation), which takes a quarter of the steps that plain repetition needs. Only inner
+    products, a few dozen numbers, reach the driver.
+
+    The vectors of each job are written under ``work_dir`` (a shared folder), which cuts the
+    lineage and survives a lost executor. The iteration ends once one more step would change
+    less than ``tol`` of the sum, and fails if that takes over ``max_iter`` steps. The graph has
+    at most one edge per station pair, however many trips there are.
     """
     spark = clean.sparkSession
     nodes, edges = trip_graph(clean, f"{work_dir}/pairs")
-    nodes.write.parquet(f"{work_dir}/nodes")
+    blocks = edges.count() // block_edges + 1
+    place = F.row_number().over(Window.partitionBy("block").orderBy("station_id")) - 1
+    nodes.withColumn("block", F.pmod(F.hash("station_id"), F.lit(blocks)).cast("int")).withColumn(
+        "place", place
+    ).write.parquet(f"{work_dir}/nodes")
     nodes = spark.read.parquet(f"{work_dir}/nodes")
     n = nodes.count()
     if n == 0:
         return nodes.select("station_id", F.lit(0.0).alias("rank"), "out_trips")
-    weighted = edges.join(nodes.select(F.col("station_id").alias("src"), "out_trips"), "src").select(
-        "src", "dst", (F.col("w") / F.col("out_trips")).alias("p")
+    starts = nodes.selectExpr("station_id AS src", "block AS from_block", "place AS start", "out_trips")
+    ends = nodes.selectExpr("station_id AS dst", "block AS to_block", "place AS end")
+    packed = (
+        edges.join(starts, "src")
+        .join(ends, "dst")
+        .selectExpr("from_block", "to_block", "start", "end", "w / out_trips AS share")
+        .groupBy("from_block", "to_block")
+        .applyInArrow(_packed, "from_block int, to_block int, start binary, end binary, share binary")
     )
-    loops = nodes.select(F.col("station_id").alias("src"), F.col("station_id").alias("dst"), F.lit(0.0).alias("p"))
-    weighted.unionByName(loops).write.parquet(f"{work_dir}/edges")
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    probs = spark.read.parquet(f"{work_dir}/edges").repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-
-    def step(vectors: DataFrame, k: int) -> DataFrame:
-        """Adds the vector x{k+1} to x0, ..., x{k}."""
-        earlier = (F.expr(f"max(CASE WHEN src = dst THEN x{i} END) AS x{i}") for i in range(k + 1))
-        new = F.expr(f"{1 / n!r}D + {damping!r}D * sum(x{k} * p) AS x{k + 1}")
-        joined = probs.join(vectors.withColumnRenamed("station_id", "src"), "src")
-        return joined.groupBy(F.col("dst").alias("station_id")).agg(*earlier, new)
-
-    pairs = [(i, j) for i in range(steps_per_job) for j in range(i + 1)]
-    x = nodes.select("station_id", F.lit(1.0 / n).alias("x0"))
+
+    def link(row) -> tuple:
+        start, end = (np.frombuffer(x, np.int32) for x in (row.start, row.end))
+        return row.from_block, (row.to_block, start, end, np.frombuffer(row.share))
+
+    def add_up(received: Iterable[np.ndarray]) -> np.ndarray:
+        """A block's vectors, with the next one."""
+        received = list(received)
+        vectors = next(x for x in received if x.ndim == 2)
+        new = np.full(vectors.shape[1], 1 / n)
+        for sums in received:
+            if sums.ndim == 1:
+                new[: len(sums)] += damping * sums
+        return np.vstack((vectors, new))
+
+    links = packed.rdd.map(link).groupByKey(blocks).mapValues(list).persist(StorageLevel.MEMORY_AND_DISK)
+    x = nodes.groupBy("block").count().rdd.map(lambda row: (row[0], np.full((1, row[1]), 1 / n)))
     for done in range(steps_per_job, max_iter + 1, steps_per_job):
-        for k in range(steps_per_job):
-            x = step(x, k)
+        x = x.partitionBy(blocks)
+        for _ in range(steps_per_job):
+            x = x.leftOuterJoin(links, blocks).flatMap(_sent).groupByKey(blocks).mapValues(add_up)
         path = f"{work_dir}/x/step={done:05d}"
-        x.write.parquet(path)
-        x = spark.read.parquet(path)
-        changes = x.selectExpr(*(f"x{i + 1} - x{i} AS c{i}" for i in range(steps_per_job)))
-        sums = changes.agg(*(F.expr(f"sum(c{i} * c{j})") for i, j in pairs)).first()
-        products = np.zeros((steps_per_job, steps_per_job))
-        for (i, j), value in zip(pairs, sums, strict=True):
-            products[i, j] = products[j, i] = value
-        weights = [f"{float(w)!r}D" for w in _weights(products)]
-        mixed = " + ".join(f"{w} * x{i + 1}" for i, w in enumerate(weights))
-        left = " + ".join(f"{w} * (x{i + 1} - x{i})" for i, w in enumerate(weights))
-        change, total = x.agg(F.expr(f"sum(abs({left}))"), F.expr(f"sum({mixed})")).first()
-        x = x.selectExpr("station_id", f"{mixed} AS x0")
+        x.saveAsPickleFile(path)
+        vectors = spark.sparkContext.pickleFile(path)
+        changes = vectors.values().map(lambda v: np.diff(v, axis=0))
+        weights = _weights(changes.map(lambda c: c @ c.T).reduce(np.add))
+        x = vectors.mapValues(lambda v, weights=weights: (weights @ v[1:])[None])
+        change = changes.map(lambda c, weights=weights: np.abs(weights @ c).sum()).sum()
+        total = float(x.values().map(np.sum).sum())
         if change <= tol * total:
             break
     else:
-        probs.unpersist()
+        links.unpersist()
         raise RuntimeError(f"station ranks still change after {max_iter} steps; allow more or a higher tolerance")
-    probs.unpersist()
-    return x.join(nodes, "station_id").select("station_id", (F.col("x0") / F.lit(total)).alias("rank"), "out_trips")
+    links.unpersist()
+    ranks = x.flatMap(lambda part: [(part[0], i, float(v) / total) for i, v in enumerate(part[1][0])])
+    return spark.createDataFrame(ranks, "block int, place int, rank double").join(nodes, ["block", "place"]).select(
+        "station_id", "rank", "out_trips"
+    )

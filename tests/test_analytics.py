@@ -47,6 +47,19 @@ def test_pagerank_small_graph(spark, tmp_path):
     assert abs(sum(v for v, _ in got.values()) - 1) < 1e-12
 
 
+def test_pagerank_by_blocks_without_a_query_per_step(spark, tmp_path):
+    # Thirty invented stations with three destinations each, in blocks of about ten edges.
+    edges = [(f"s{i}", f"s{(i * k + k) % 30}", k) for i in range(30) for k in (2, 3, 7)]
+    rows = [trip(ride_id=f"{a}{b}{i}", start_station_id=a, end_station_id=b) for a, b, c in edges for i in range(c)]
+    store = spark._jsparkSession.sharedState().statusStore()
+    before = store.executionsCount()
+    ranks = network.flow_rank(trips_df(spark, rows), str(tmp_path / "pr"), steps_per_job=5, block_edges=10)
+    assert store.executionsCount() - before <= 8
+    want, _ = dense_pagerank(edges)
+    got = {r.station_id: r.rank for r in ranks.collect()}
+    assert set(got) == set(want) and max(abs(got[s] - want[s]) for s in want) < 1e-10
+
+
 def test_ranks_that_still_change_are_an_error(spark, tmp_path):
     rows = [trip(ride_id=f"{a}{b}", start_station_id=a, end_station_id=b) for a, b in ("AB", "BC", "CA", "AC")]
     with pytest.raises(RuntimeError, match="after 2 steps"):

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cyclestats.llm.components import stored
+
 #: Letters that other characters stand for in disguised words.
 STANDS_FOR = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b",
@@ -32,6 +34,7 @@ _SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _START, _END = "^", "$"
 _PREFIXES = (4, 5, 6)
 _CACHED_WORDS = 300_000
+_COUNTED_MARKS = 500_000
 #: Log-probabilities of the channel: a letter for another character, and none for a character that
 #: could be a letter, for one that couldn't, or for a repeated letter.
 _SUBSTITUTED, _SKIPPED, _GAP, _REPEAT_SKIPPED = log(0.3), log(1e-6), log(0.3), log(0.5)
@@ -149,64 +152,84 @@ def _weights(counts: list[tuple[str, int, int]], toxic: int, clean: int) -> dict
     return weights
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Logistic regression with a small penalty, by Newton's method."""
-    curve = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], 0.1)
-    penalty[0] = 1e-3
+def _newton_terms(x: np.ndarray, y: np.ndarray, curve: np.ndarray) -> np.ndarray:
+    """What examples add to the second derivatives and, in the last column, to the gradient."""
+    p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
+    return np.column_stack(((x.T * (p * (1 - p) + 1e-9)) @ x, x.T @ (y - p)))
+
+
+def _fit_curve(seen: DataFrame, blank: int) -> np.ndarray:
+    """Logistic regression with a small penalty, by Newton's method.
+
+    `seen` has the evidence and toxic of each example; `blank` clean ones without words are added.
+    Only sums leave the tasks.
+    """
+    curve = np.zeros(6)
+    penalty = np.array([1e-3, *[0.1] * 5])
+    empty = np.eye(1, 6)
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ curve, -30, 30)))
-        gradient = x.T @ (y - p) - penalty * curve
-        step = np.linalg.solve((x.T * (p * (1 - p) + 1e-9)) @ x + np.diag(penalty), gradient)
-        curve += np.clip(step, -5, 5)
+
+        def add_up(batches: Iterator[pa.RecordBatch], curve: np.ndarray = curve) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((6, 7))
+            for batch in batches:
+                x = batch["evidence"].flatten().to_numpy().reshape(-1, 6)
+                sums += _newton_terms(x, batch["toxic"].to_numpy(), curve)
+            yield pa.RecordBatch.from_arrays([pa.array([sums.ravel().tolist()])], ["sums"])
+
+        parts = seen.mapInArrow(add_up, "sums array<double>").toArrow()["sums"].to_pylist()
+        sums = np.sum(parts, axis=0).reshape(6, 7) + blank * _newton_terms(empty, np.zeros(1), curve)
+        step = np.linalg.solve(sums[:, :6] + np.diag(penalty), sums[:, 6] - penalty * curve)
+        curve = curve + np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
     return curve
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, min_docs: int = 3
-) -> ToxicityModel:
-    """Learns from up to `max_examples` labelled documents, a random sample if there are more.
+def train_toxicity(docs: DataFrame, labels: DataFrame, min_docs: int = 3) -> ToxicityModel:
+    """Learns from all labelled documents.
 
     `labels` has doc_id and toxic (1 or 0); rows with a null, and repeated ones, don't count. Marks
     need `min_docs` toxic examples. The curve is fitted to documents whose half of the examples
     didn't give the weights. Without examples of both kinds, every score is 0.
     """
-    picked = (
+    judged = (
         labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id", F.lit("example")), "doc_id")
-        .limit(max_examples)
     )
-    # At most `max_examples` rows of two numbers, so they fit everywhere.
-    examples = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
+    # Stored, as they are read twice and the join may have to move the texts.
+    examples = docs.select("doc_id", "text").join(judged, "doc_id").select(
         "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
     )
+    examples = stored(examples, "toxicity_examples")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks: list[Counter] = [Counter() for _ in range(4)]
         plain: set[str] = set()
+
+        def out(kind: int, counts: Counter) -> pa.RecordBatch:
+            columns = [
+                pa.array([kind] * len(counts), pa.int32()),
+                pa.array(counts.keys(), pa.string()),
+                pa.array(counts.values(), pa.int64()),
+            ]
+            return pa.RecordBatch.from_arrays(columns, ["kind", "mark", "n"])
+
         for batch in batches:
             for text, toxic, half in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = {w.strip(_EDGES) for w in (text or "").lower().split()}
                 plain.update(w for w in words if w.isalpha())
                 marks[2 * half + toxic].update({m for w in words for m in _marks(w)})
                 marks[2 * half + toxic]["\n"] += 1  # counts the documents
+                if len(marks[2 * half + toxic]) > _COUNTED_MARKS:  # counts may go out in parts
+                    yield out(2 * half + toxic, marks[2 * half + toxic])
+                    marks[2 * half + toxic] = Counter()
         grams: Counter = Counter()
         for word in plain:
             padded = _START * 2 + word + _END
             grams.update(padded[i - n : i + 1] for i in range(2, len(padded)) for n in range(3))
         for kind, counts in enumerate([*marks, grams]):
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([kind] * len(counts), pa.int32()),
-                    pa.array(counts.keys(), pa.string()),
-                    pa.array(counts.values(), pa.int64()),
-                ],
-                ["kind", "mark", "n"],
-            )
+            yield out(kind, counts)
 
     counted = examples.mapInArrow(count, "kind int, mark string, n long").groupBy("mark").agg(
         *(F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(5))
@@ -236,11 +259,9 @@ def train_toxicity(
                 [pa.array(found, pa.list_(pa.float64())), batch[1]], ["evidence", "toxic"]
             )
 
-    seen = examples.mapInArrow(weigh, "evidence array<double>, toxic int").toArrow()
+    seen = stored(examples.mapInArrow(weigh, "evidence array<double>, toxic int"), "toxicity_evidence")
     # Empty texts are clean: they count as a tenth of the examples.
-    blank = [[1.0, 0, 0, 0, 0, 0]] * (len(seen) // 10 + 1)
-    x = np.array(seen["evidence"].to_pylist() + blank)
-    curve = _fit_curve(x, np.append(seen["toxic"].to_numpy(), np.zeros(len(blank))))
+    curve = _fit_curve(seen, sum(totals) // 10 + 1)
     whole = _weights(
         [(m[0], m[2] + m[4], m[1] + m[3]) for m in marks],
         totals[1] + totals[3],

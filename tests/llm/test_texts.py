@@ -237,6 +237,17 @@ def test_toxicity_sees_through_disguise(spark):
     assert none.score("snorfle") < 0.01
 
 
+def test_toxicity_learns_from_every_example(spark):
+    # Invented insults, each in three of 30,000 labelled documents.
+    bad = F.concat(F.lit("insult"), F.translate((F.col("id") % 12).cast("string"), "0123456789", "abcdefghij"))
+    docs = spark.range(30_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 36, bad).otherwise("a quiet river").alias("text")
+    )
+    model = train_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < 36).cast("int").alias("toxic")))
+    assert {f"insult{x}" for x in [*"abcdefghij", "ba", "bb"]} <= set(model.weights)
+    assert model.score("insultc") > 0.5 > model.score("a quiet river")
+
+
 def tokens_of(text):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]

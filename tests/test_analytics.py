@@ -125,6 +125,17 @@ def test_duration_model_scores_every_trip_once(spark, sf001):
     assert model.rmse_log_minutes < base.rmse_log_minutes
 
 
+def test_trips_stay_in_place_for_the_station_effect(spark):
+    trips = spark.range(100).selectExpr("string(id % 5) AS start_station_id", "double(id) AS label")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to send
+    try:
+        plan = models.with_station_effect(trips, trips)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_out_of_fold_predictions_never_see_their_fold(spark):
     # Invented trips: station "slow" always takes 60 minutes, "fast" 5 minutes.
     rows = []

@@ -313,7 +313,8 @@ def _linked_in_groups(
         .select("doc_id", pair)
         .union(large.join(chunks, "component").withColumn("chunk", every_chunk).select("doc_id", pair))
     )
-    return links.union(compare(groups.distinct())), left
+    # Stored, so that no task also holds the Python process of what reads the links.
+    return links.union(stored(compare(groups.distinct()), "links")), left
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

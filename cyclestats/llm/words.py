@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # Odd, and 3 modulo 8, so that short swaps of characters can't cancel out modulo 2**64.
 _BASE = 0x9E3779B97F4A7C13
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES)

@@ -64,6 +64,20 @@ def test_near_copies_of_a_passage_that_many_quote(spark, monkeypatch, large):
     assert {(r.component_id, r.doc_id) for r in got} == {(i, i + 1) for i in range(12_000, 12_024, 2)}
 
 
+def test_tasks_that_read_links_compare_nothing(spark, monkeypatch, copies):
+    monkeypatch.setattr(nd, "LARGE_CLUSTER", 3)
+    monkeypatch.setattr(nd, "_PIVOTS", 3)
+    plans = []
+
+    def components_of(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(nd, "connected_components", components_of)
+    nd.near_duplicates(documents(spark, copies)).count()
+    assert len(plans) >= 3 and not any("InArrow" in plan for plan in plans)
+
+
 def test_near_duplicates_of_nothing_and_null_ids(spark):
     docs = documents(spark, ["some text"])
     assert nd.near_duplicates(docs.limit(0)).count() == 0

@@ -33,8 +33,8 @@ _REPEATED = re.compile(r"(.)\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
 _START, _END = "^", "$"
 _PREFIXES = (4, 5, 6)
-_CACHED_WORDS = 300_000
-_COUNTED_MARKS = 500_000
+_CACHED_WORDS = 100_000
+_COUNTED_MARKS = 100_000
 #: Log-probabilities of the channel: a letter for another character, and none for a character that
 #: could be a letter, for one that couldn't, or for a repeated letter.
 _SUBSTITUTED, _SKIPPED, _GAP, _REPEAT_SKIPPED = log(0.3), log(1e-6), log(0.3), log(0.5)
@@ -185,6 +185,30 @@ def _fit_curve(seen: DataFrame, blank: int) -> np.ndarray:
     return curve
 
 
+def _with_listed_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Leaves out most documents whose doc_id isn't listed, before anything is moved.
+
+    Hashed ids are marked in a row of bits that every task gets: 16 for each listed id, up to 16 MB.
+    """
+    size = 1 << min(27, max(10, (16 * listed.count()).bit_length()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    marked = listed.select(place.alias("place")).groupBy(F.expr("place DIV 8").alias("byte")).agg(
+        F.bit_or(F.expr("shiftleft(1, CAST(place % 8 AS INT))")).alias("bits")
+    )
+    rows = marked.select(F.col("byte").cast("int"), F.col("bits").cast("short")).toArrow()
+    bits = np.zeros(size // 8, np.uint8)
+    bits[rows["byte"].to_numpy()] = rows["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch["place"].to_numpy()
+            found = shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1
+            yield batch.drop_columns("place").filter(pa.array(found.astype(bool)))
+
+    return docs.where("doc_id IS NOT NULL").withColumn("place", place).mapInArrow(keep, docs.schema)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, min_docs: int = 3) -> ToxicityModel:
     """Learns from all labelled documents.
 
@@ -192,13 +216,16 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, min_docs: int = 3) -> Tox
     need `min_docs` toxic examples. The curve is fitted to documents whose half of the examples
     didn't give the weights. Without examples of both kinds, every score is 0.
     """
+    docs = docs.select("doc_id", "text")
     judged = (
-        labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL")
+        labels.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+        .where("toxic IN (0, 1) AND doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("int").alias("toxic"))
     )
-    # Stored, as they are read twice and the join may have to move the texts.
-    examples = docs.select("doc_id", "text").join(judged, "doc_id").select(
+    # Stored, as they are read twice and the join moves the texts. Labels are never broadcast: they
+    # grow with the documents.
+    examples = _with_listed_ids(docs, judged).join(judged.hint("merge"), "doc_id").select(
         "text", "toxic", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
     )
     examples = stored(examples, "toxicity_examples")

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cyclestats.llm import packing
+from cyclestats.llm import packing, toxicity
+from cyclestats.llm.components import stored
 from cyclestats.llm.html import article_text, extract_main_text, read_blocks
 from cyclestats.llm.language_model import score_texts
 from cyclestats.llm.licenses import KNOWN_TEXTS, find_licenses
@@ -248,6 +249,21 @@ def test_toxicity_learns_from_every_example(spark):
     assert model.score("insultc") > 0.5 > model.score("a quiet river")
 
 
+def test_toxicity_moves_only_labelled_texts(spark, monkeypatch):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a quiet river' AS text")
+    listed = docs.where("doc_id % 100 = 0").select("doc_id")
+    kept = {r.doc_id for r in toxicity._with_listed_ids(docs, listed).collect()}
+    assert set(range(0, 20_000, 100)) <= kept and len(kept) < 4000
+    steps = []
+    monkeypatch.setattr(toxicity, "stored", lambda df, name: steps.append(df) or stored(df, name))
+    # Ids of another whole-number type, each labelled twice.
+    labels = listed.union(listed).selectExpr("CAST(doc_id AS INT) AS doc_id", "CAST(doc_id % 200 = 0 AS INT) AS toxic")
+    train_toxicity(docs, labels)
+    assert steps[0].count() == 200
+    # The same join at every size.
+    assert "SortMergeJoin" in steps[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def tokens_of(text):
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]

@@ -52,8 +52,17 @@ class CharacterModel:
         self.contexts = Counter()
         for gram, n in self.counts.items():
             self.contexts[gram[:-1]] += n
+        self._known: dict[tuple[str, str], float] = {}
 
     def log_p(self, before: str, letter: str) -> float:
+        found = self._known.get((before, letter))
+        if found is None:
+            if len(self._known) >= _CACHED_WORDS:
+                self._known.clear()
+            found = self._known[before, letter] = self._log_p(before, letter)
+        return found
+
+    def _log_p(self, before: str, letter: str) -> float:
         p = 1 / self.letters
         for context in ("", before[-1:], before[-2:]):
             seen = self.contexts.get(context, 0)

@@ -7,7 +7,9 @@ came with them. Only sums per text leave the shard, packed for the piece of the
 
 Words that follow a very frequent word are told apart by what stands before that word, so that
 no shard grows with the frequency of a word; those of a very frequent pair by their text as well.
-Each of these classes has its own probabilities, learned from millions of tokens.
+What such words and pairs are followed by, and how often a rare word occurs, no shard can count
+alone. These counts are added up over all shards first and sent to those that need them, so the
+probabilities are the same however the tokens are dealt.
 """
 
 from __future__ import annotations
@@ -31,11 +33,13 @@ from cyclestats.storage import run_dir
 #: The token after each text's last word, which is also what the first word follows.
 END_OF_TEXT = np.uint64(0x656E642D6F662D74)
 #: Words with at least this share of all tokens, four million at most, are known to every task.
-#: Rarer ones have exact counts too, but share one probability where nothing before them helps.
+#: The counts of rarer ones are sent to the shards that need them.
 COMMON_SHARE = 2.5e-7
 #: Text in a shard, and the tokens after which a word or pair is split into classes.
 SHARD_BYTES = 6 << 20
 CLASS_TOKENS = 1_000_000
+#: Shards whose text gives one task's share of the counts that are added up over all shards.
+_SHARDS_A_PART = 8
 DISCOUNT = 0.75
 _STEP = 0.1  # between quantised probabilities, as a power of two
 _TEXT_BYTES = 4 << 20
@@ -79,6 +83,10 @@ class CommonWords:
         self.keys, self.places, self.counts = (arrays[x] for x in ("keys", "places", "counts"))
         self.hot_pairs, self.hot_counts = arrays["hot_pairs"], arrays["hot_counts"]
         self.class_tokens = int(arrays["class_tokens"][0])
+        #: Words from this place on are never split.
+        self.hot = int(np.searchsorted(-self.counts[1:], -self.class_tokens, "right")) + 1
+        #: Training tokens after each context that is split, by its number; 0 stands for no context.
+        self.totals = np.concatenate(([0], self.counts[: self.hot], self.hot_counts))
 
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray, class_tokens: int) -> dict[str, np.ndarray]:
@@ -114,25 +122,32 @@ class CommonWords:
     def hot_pair_keys(self, tokens: Words) -> np.ndarray:
         """Pairs of words before a token that are each frequent enough to be split."""
         _, before, second, _ = self.contexts(tokens)
-        hot = np.uint32(np.searchsorted(-self.counts[1:], -self.class_tokens, "right") + 1)
-        both = (before < hot) & (second < hot)
+        both = (before < self.hot) & (second < self.hot)
         return second[both].astype(np.uint64) << _HALF | before[both]
 
-    def classes(self, before: np.ndarray, second: np.ndarray, texts: np.ndarray) -> np.ndarray:
-        """The class of each context, which keeps shards small."""
-        common = before < _RARE
-        count = np.where(common, self.counts[np.where(common, before, 0)], 0)
-        split = np.flatnonzero(count >= self.class_tokens)
-        found = np.zeros(len(before), np.uint64)
-        parts = (count[split] // self.class_tokens + 1).astype(np.uint64)
-        found[split] = mix(second[split].astype(np.uint64) + np.uint64(1)) % parts
+    def split_words(self, before: np.ndarray) -> np.ndarray:
+        """The number of each word as a context that is split, or 0."""
+        number = np.where(before < self.hot, before, 0).astype(np.int64) + 1
+        return np.where((before < self.hot) & (self.totals[number] >= self.class_tokens), number, 0)
+
+    def split_pairs(self, before: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The number of each pair of words as a context that is split, or 0."""
+        found = np.zeros(len(before), np.int64)
         if len(self.hot_pairs):
-            pairs = second[split].astype(np.uint64) << _HALF | before[split]
+            both = np.flatnonzero((before < self.hot) & (second < self.hot))
+            pairs = second[both].astype(np.uint64) << _HALF | before[both]
             at = np.minimum(np.searchsorted(self.hot_pairs, pairs), len(self.hot_pairs) - 1)
-            hot = np.flatnonzero(self.hot_pairs[at] == pairs)
-            parts = (self.hot_counts[at[hot]] // self.class_tokens + 1).astype(np.uint64)
-            part = mix(texts[split[hot]]) % parts + np.uint64(1)
-            found[split[hot]] = mix(found[split[hot]] | part << _HALF) >> np.uint64(33)
+            found[both] = np.where(self.hot_pairs[at] == pairs, at + self.hot + 1, 0)
+        return found
+
+    def classes(self, words: np.ndarray, pairs: np.ndarray, second: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """The class of each context, by its numbers as a word and a pair; it keeps shards small."""
+        found = np.zeros(len(words), np.uint64)
+        split, hot = np.flatnonzero(words), np.flatnonzero(pairs)
+        parts = (self.totals // self.class_tokens + 1).astype(np.uint64)
+        found[split] = mix(second[split].astype(np.uint64) + np.uint64(1)) % parts[words[split]]
+        part = mix(texts[hot]) % parts[pairs[hot]] + np.uint64(1)
+        found[hot] = mix(found[hot] | part << _HALF) >> np.uint64(33)
         return found
 
 
@@ -225,6 +240,120 @@ def _unsqueezed(data: bytes, kinds: list[tuple[type, int]]) -> list[np.ndarray]:
     ]
 
 
+class Placed:
+    """Where each token of some texts goes, and what it takes along."""
+
+    def __init__(self, common: CommonWords, tokens: Words, texts: np.ndarray, shards: int):
+        """`texts` has a number for the text of each token."""
+        keys, before, self.second, self.codes = common.contexts(tokens)
+        self.high = np.where(self.codes < _RARE, 0, tokens.keys >> _HALF).astype(np.uint32)
+        self.split_words = common.split_words(before)
+        self.split_pairs = common.split_pairs(before, self.second)
+        classes = common.classes(self.split_words, self.split_pairs, self.second, texts)
+        # Common words have small keys, with their class; the top bit marks the others.
+        self.keys = np.where(before < _RARE, before | classes << _HALF, keys | np.uint64(1 << 63))
+        self.mixed = mix(self.keys)
+        self.shard = self.mixed % np.uint64(shards)
+
+
+def _grams(codes: np.ndarray, high: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """Keys of words after contexts that are split, by number; 0 for words on their own."""
+    return mix(mix(high.astype(np.uint64) << _HALF | codes) + contexts.astype(np.uint64))
+
+
+ASKED = "part int, grams int, data binary"
+ASKED_KINDS = [np.uint64, np.uint32, np.uint32, np.uint32]  # key, shard, context, count
+ADDED = "shard int, grams int, data binary, context int, used double"
+
+
+def _added_counts(docs: DataFrame, name: str, shards: int) -> DataFrame:
+    """Counts that no shard has alone, packed by the shard that needs them.
+
+    Other rows have a `context` that is split, and a part of what its successors use of its
+    probability.
+    """
+    parts = shards // _SHARDS_A_PART + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = _open_common(name)
+        for batch in batches:
+            rows = batch["row"].to_numpy().view(np.uint64)
+            learned = batch["learned"].to_numpy(zero_copy_only=False)
+            for at, tokens in _tokens(batch["text"]):
+                text = at + tokens.rows()
+                placed = Placed(common, tokens, rows[text], shards)
+                asked = []
+                rare = np.flatnonzero(placed.codes >= _RARE)
+                for contexts, of in (
+                    (np.zeros(len(text), np.int64), rare),
+                    (placed.split_words, np.flatnonzero(placed.split_words)),
+                    (placed.split_pairs, np.flatnonzero(placed.split_pairs)),
+                ):
+                    grams = _grams(placed.codes[of], placed.high[of], contexts[of])
+                    asked.append((grams, placed.shard[of], contexts[of], learned[text[of]]))
+                grams, shard, contexts, n = map(np.concatenate, zip(*asked, strict=True))
+                if not len(grams):
+                    continue
+                part = grams % np.uint64(parts)
+                order = np.lexsort((shard, grams, part))
+                part, grams, shard, contexts = part[order], grams[order], shard[order], contexts[order]
+                first = np.flatnonzero(_changes(grams) | _changes(shard))
+                n = np.add.reduceat(n[order].astype(np.int64), first)
+                columns = [grams[first], shard[first], contexts[first], n]
+                columns = [x.astype(kind) for x, kind in zip(columns, ASKED_KINDS, strict=True)]
+                yield _packed_by(part[first], columns, ["part", "grams", "data"])
+
+    def add(table: pa.Table) -> pa.Table:
+        common = _open_common(name)
+        grams, shard, contexts, n = _unpacked(table, ASKED_KINDS)
+        known, gram = np.unique(grams, return_inverse=True)
+        totals = np.bincount(gram, n, len(known)).astype(np.int64)
+        context = np.zeros(len(known), np.int64)
+        context[gram] = contexts
+        order = np.lexsort((gram, shard))
+        gram, shard = gram[order], shard[order]
+        first = _changes(gram) | _changes(shard)
+        gram, shard = gram[first], shard[first]
+        answers = _packed_by(shard, [known[gram], totals[gram]], ["shard", "grams", "data"])
+        seen = np.flatnonzero((context > 0) & (totals > 0))
+        codes = _coded((totals[seen] - DISCOUNT) / common.totals[context[seen]])
+        used = np.bincount(context[seen], _decoded(codes, np.arange(len(seen))))
+        split = np.unique(context[seen])
+        none, no_context = [None] * len(split), [None] * len(answers)
+        return pa.table(
+            {
+                "shard": pa.array([*answers["shard"].to_pylist(), *none], pa.int32()),
+                "grams": pa.array([*answers["grams"].to_pylist(), *none], pa.int32()),
+                "data": pa.array([*answers["data"].to_pylist(), *none], pa.binary()),
+                "context": pa.array([*no_context, *split.tolist()], pa.int32()),
+                "used": pa.array([*no_context, *used[split].tolist()], pa.float64()),
+            }
+        )
+
+    asked = docs.select("row", "learned", "text").mapInArrow(ask, ASKED)
+    return stored(asked.groupBy("part").applyInArrow(add, ADDED), "added_counts")
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Which values differ from the one before."""
+    return np.concatenate(([True], values[1:] != values[:-1]))
+
+
+def _packed_by(groups: np.ndarray, arrays: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """One row for each run of equal groups: the group, how much it has, and that packed."""
+    cuts = np.append(np.flatnonzero(_changes(groups)), len(groups))
+    data = [_squeezed([x[a:b] for x in arrays]) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    columns = [pa.array(groups[cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32))]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(data, pa.binary())], names)
+
+
+def _unpacked(table: pa.Table, kinds: list[type]) -> list[np.ndarray]:
+    """The arrays of all rows that were packed so, joined."""
+    rows = zip(table["grams"].to_pylist(), table["data"], strict=True)
+    parts = [_unsqueezed(data.as_py(), [(kind, n) for kind in kinds]) for n, data in rows]
+    return [np.concatenate(x) for x in zip(*parts, strict=True)] if parts else [np.empty(0, x) for x in kinds]
+
+
 OWN = "array<struct<doc_id: long, tokens: long, known: long, logs: double>>"
 PIECES = f"shard int, piece long, contexts int, tokens int, texts int, data binary, own {OWN}"
 
@@ -246,7 +375,8 @@ def _dealt(docs: DataFrame, name: str, shards: int) -> DataFrame:
                 row = rows[at : at + size]
                 piece = (mix(row + np.arange(place, place + size, dtype=np.uint64))).sum(dtype=np.uint64)
                 place += 1
-                keys, before, second, codes = common.contexts(tokens)
+                placed = Placed(common, tokens, row[text], shards)
+                codes = placed.codes
                 counts = np.where(codes < _RARE, common.counts[np.where(codes < _RARE, codes, 0)], 0)
                 columns = [
                     batch["doc_id"].slice(at, size),
@@ -255,22 +385,16 @@ def _dealt(docs: DataFrame, name: str, shards: int) -> DataFrame:
                     pa.array(np.bincount(text, np.log10(counts + 1.0), size)),
                 ]
                 own = pa.StructArray.from_arrays(columns, ["doc_id", "tokens", "known", "logs"])
-                classes = common.classes(before, second, row[text])
-                is_common = before < _RARE
-                # Common words have small keys, with their class; the top bit marks the others.
-                keys = np.where(is_common, before | classes << _HALF, keys | np.uint64(1 << 63))
-                mixed = mix(keys)
-                shard = mixed % np.uint64(shards)
-                order = np.argsort(shard << np.uint64(40) | mixed >> np.uint64(24), kind="stable")
-                keys, shard = keys[order], shard[order]
-                second, codes, text = second[order], codes[order], text[order].astype(np.uint32)
+                order = np.argsort(placed.shard << np.uint64(40) | placed.mixed >> np.uint64(24), kind="stable")
+                keys, shard, high = placed.keys[order], placed.shard[order], placed.high[order]
+                second, codes, text = placed.second[order], codes[order], text[order].astype(np.uint32)
                 cuts = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1], [True])))
                 packed = []
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     new = np.flatnonzero(np.concatenate(([True], keys[a + 1 : b] != keys[a : b - 1])))
                     lengths = np.diff(new, append=b - a).astype(np.uint32)
                     held, index = np.unique(text[a:b], return_inverse=True)
-                    parts = [keys[a:b][new], lengths, second[a:b], codes[a:b], index.astype(np.uint32)]
+                    parts = [keys[a:b][new], lengths, second[a:b], codes[a:b], high[a:b], index.astype(np.uint32)]
                     data = _squeezed([*parts, np.diff(held, prepend=held[:1] * 0), learned[at + held].astype(np.uint8)])
                     packed.append((int(shard[a]), len(new), int(b - a), len(held), data))
                 shard, contexts, n, texts, data = zip(*packed, strict=True)
@@ -293,15 +417,19 @@ def _dealt(docs: DataFrame, name: str, shards: int) -> DataFrame:
 class Successors:
     """A level of the trie: what follows each context, with quantised discounted probabilities."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, contexts: int):
-        """Keys rise; each is its context's number, then a word's code in the lower half."""
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, split: np.ndarray, totals: np.ndarray, left: np.ndarray):
+        """Keys rise; each is its context's number, then a word's code in the lower half.
+
+        `split` has each context's number among those that are split, whose totals and what their
+        successors leave are given, or 0.
+        """
         seen = np.flatnonzero(counts)
         parents = (keys[seen] >> _HALF).astype(np.int64)
-        self.totals = np.bincount(parents, counts[seen], contexts)
+        self.totals = np.where(split > 0, totals[split], np.bincount(parents, counts[seen], len(split)))
         self.places = EliasFano.of(keys[seen])
         self.codes = _coded((counts[seen] - DISCOUNT) / self.totals[parents])
-        used = np.bincount(parents, _decoded(self.codes, np.arange(len(seen))), contexts)
-        self.left = 1 - used  # for words that didn't follow the context
+        used = np.bincount(parents, _decoded(self.codes, np.arange(len(seen))), len(split))
+        self.left = np.where(split > 0, left[split], 1 - used)  # for words that didn't follow the context
 
     def probabilities(self, keys: np.ndarray) -> np.ndarray:
         return _decoded(self.codes, self.places.find(keys))
@@ -316,33 +444,61 @@ def _numbered(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray
 SUMS = [np.uint32, np.uint32, np.float64, np.float32]
 
 
-def _scored(dealt: DataFrame, name: str, total: int, distinct: int, rare: tuple[int, int]) -> DataFrame:
+def _scored(dealt: DataFrame, added: DataFrame, name: str, size: float) -> DataFrame:
     """What each shard adds to its texts, packed by piece."""
+    used = added.where("context IS NOT NULL").groupBy("context").agg(F.sum("used").alias("used")).toArrow()
+    left = np.ones(max(used["context"].to_pylist(), default=0) + 1)
+    left[used["context"].to_numpy()] -= used["used"].to_numpy()
 
-    def score(table: pa.Table) -> pa.Table:
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
         common = _open_common(name)
+        grams, totals = _unpacked(answers, [np.uint64, np.int64])
+        order = np.argsort(grams)
+        grams, totals = grams[order], totals[order]
+
+        def add_others(counts: np.ndarray, wanted: np.ndarray, code: np.ndarray, high: np.ndarray, contexts: np.ndarray):
+            """Puts the counts over all shards where they are wanted."""
+            keys = _grams(code[wanted], high[wanted], contexts)
+            counts[wanted] = totals[np.searchsorted(grams, keys)]
+
         pieces, ends = [], [0]
         for row in table.select(["contexts", "tokens", "texts", "data"]).to_pylist():
             words, n, held = row["contexts"], row["tokens"], row["texts"]
-            kinds = [(np.uint64, words), *[(np.uint32, x) for x in (words, n, n, n, held)], (np.uint8, held)]
-            keys, lengths, second, codes, text, numbers, learned = _unsqueezed(row["data"], kinds)
-            pieces.append((keys, lengths, second, codes, text + np.uint32(ends[-1]), numbers, learned))
+            kinds = [(np.uint64, words), *[(np.uint32, x) for x in (words, n, n, n, n, held)], (np.uint8, held)]
+            keys, lengths, second, codes, high, text, numbers, learned = _unsqueezed(row["data"], kinds)
+            pieces.append((keys, lengths, second, codes, high, text + np.uint32(ends[-1]), numbers, learned))
             ends.append(ends[-1] + held)
-        keys, lengths, second, codes, text, numbers, learned = map(np.concatenate, zip(*pieces, strict=True))
+        keys, lengths, second, codes, high, text, numbers, learned = map(np.concatenate, zip(*pieces, strict=True))
         del pieces
         words, word = np.unique(keys, return_inverse=True)
         pairs, pair = _numbered(np.repeat(word, lengths), second)
         triples, triple = _numbered(pair, codes)
         counts = np.bincount(triple, learned[text], len(triples))
-        after_pairs = Successors(triples, counts, len(pairs))
+        code, high_of = triples.astype(np.uint32), np.empty(len(triples), np.uint32)
+        high_of[triple] = high
         pair_of = (triples >> _HALF).astype(np.int64)
         word_of = (pairs[pair_of] >> _HALF).astype(np.int64)
-        code = triples.astype(np.uint32)
-        nexts, place = _numbered(word_of, code)
-        after_words = Successors(nexts, np.bincount(place, counts, len(nexts)), len(words))
 
-        is_common = code < _RARE
-        alone = np.where(is_common, common.counts[np.where(is_common, code, 0)] + 1.0, rare_count)
+        before = np.where(words < np.uint64(1 << 63), words.astype(np.uint32), _RARE)
+        split = common.split_pairs(before[(pairs >> _HALF).astype(np.int64)], pairs.astype(np.uint32))
+        wanted = np.flatnonzero(split[pair_of])
+        followed = counts.copy()
+        add_others(followed, wanted, code, high_of, split[pair_of[wanted]])
+        after_pairs = Successors(triples, followed, split, common.totals, left)
+        nexts, place = _numbered(word_of, code)
+        high_next = np.empty(len(nexts), np.uint32)
+        high_next[place] = high_of
+        split = common.split_words(before)
+        parents = (nexts >> _HALF).astype(np.int64)
+        wanted = np.flatnonzero(split[parents])
+        followed = np.bincount(place, counts, len(nexts))
+        add_others(followed, wanted, nexts.astype(np.uint32), high_next, split[parents[wanted]])
+        after_words = Successors(nexts, followed, split, common.totals, left)
+
+        alone = common.counts[np.where(code < _RARE, code, 0)] + 1.0
+        wanted = np.flatnonzero(code >= _RARE)
+        add_others(alone, wanted, code, high_of, np.zeros(len(wanted), np.int64))
+        alone[wanted] += 1
         p = after_words.left[word_of] * alone / size + after_words.probabilities(nexts)[place]
         p = np.log10(after_pairs.left[pair_of] * p + after_pairs.probabilities(triples))
 
@@ -359,10 +515,9 @@ def _scored(dealt: DataFrame, name: str, total: int, distinct: int, rare: tuple[
         data = [_squeezed([x[a:b] for x in sums]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return table.select(["piece", "tokens", "texts", "own"]).append_column("data", pa.array(data, pa.binary()))
 
-    size = float(total + distinct + 1)
-    # Rare words share what they have together, with one part for unknown words.
-    rare_count = (rare[0] + rare[1] + 1.0) / (rare[1] + 1)
-    return dealt.groupBy("shard").applyInArrow(score, f"piece long, tokens int, texts int, own {OWN}, data binary")
+    answers = added.where("shard IS NOT NULL").select("shard", "grams", "data")
+    both = dealt.groupBy("shard").cogroup(answers.groupBy("shard"))
+    return both.applyInArrow(score, f"piece long, tokens int, texts int, own {OWN}, data binary")
 
 
 def _added_up(table: pa.Table) -> pa.Table:
@@ -408,11 +563,10 @@ def score_texts(
     n = F.coalesce(F.sum("n"), F.lit(0))
     total, distinct = words.agg(n, F.count("*")).first()
     least = common_share * total
-    rare = words.where((F.col("n") < least) & (F.col("key") != int(END_OF_TEXT.view(np.int64))))
     name = _common_words(words, training, least, class_tokens)
     text_size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    dealt = _dealt(docs, name, text_size // shard_bytes + 1)
-    sums = _scored(dealt, name, total, distinct, tuple(rare.agg(n, F.count("*")).first()))
+    shards, size = text_size // shard_bytes + 1, float(total + distinct + 1)
+    sums = _scored(_dealt(docs, name, shards), _added_counts(docs, name, shards), name, size)
     scored = sums.groupBy("piece").applyInArrow(
         _added_up, "doc_id long, n_tokens long, n_known long, logs double, score double"
     )
@@ -421,6 +575,6 @@ def score_texts(
         "n_tokens",
         "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * F.log10(F.lit(size))).alias("base_score"),
         "score",
     )

@@ -269,7 +269,7 @@ def tokens_of(text):
     return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]
 
 
-def plain_model(texts, share):
+def plain_model(texts):
     """log10 probability of a token after two others, from dictionaries of all n-grams."""
     counts, followers = Counter(), {}
     for text in texts:
@@ -280,8 +280,6 @@ def plain_model(texts, share):
                 followers.setdefault(context, Counter())[w] += 1
     total = sum(counts.values())
     size = total + len(counts) + 1
-    rare = [n for w, n in counts.items() if n < share * total and w is not None]
-    rare_count = (sum(rare) + len(rare) + 1) / (len(rare) + 1)
 
     def after(context, word, otherwise):
         seen = followers.get(context, {})
@@ -289,9 +287,7 @@ def plain_model(texts, share):
         return p.get(word, 0) + (1 - sum(p.values())) * otherwise
 
     def score(u, v, w):
-        known = counts[w] >= share * total and w in counts
-        alone = (counts[w] + 1 if known or w is None else rare_count) / size
-        return math.log10(after((u, v), w, after((v,), w, alone)))
+        return math.log10(after((u, v), w, after((v,), w, (counts[w] + 1) / size)))
 
     return counts, score
 
@@ -300,7 +296,7 @@ def plain_model(texts, share):
 def test_language_model_equals_a_plain_one(spark, share, shard_bytes):
     phrase = " ".join(words(12, 5))
     texts = [*ODD_TEXTS[:-1], " ".join(words(900, 1)), *(f"{phrase} {' '.join(words(9, i))} rare{i // 2}" for i in range(40))]
-    counts, score = plain_model([t for i, t in enumerate(texts) if i % 5], share)
+    counts, score = plain_model([t for i, t in enumerate(texts) if i % 5])
     total = sum(counts.values())
     found = score_texts(documents(spark, texts), F.col("doc_id") % 5 != 0, share, shard_bytes).collect()
     assert sorted(r.doc_id for r in found) == list(range(len(texts)))
@@ -312,6 +308,15 @@ def test_language_model_equals_a_plain_one(spark, share, shard_bytes):
         assert r.score == pytest.approx(sum(map(score, [None, None, *w], [None, *w], w)), rel=1e-6)
 
 
+@pytest.mark.parametrize("share, shard_bytes, class_tokens", [(1e-2, 500, 20), (1.0, 2000, 5)])
+def test_text_scores_do_not_depend_on_what_counts_as_frequent(spark, share, shard_bytes, class_tokens):
+    texts = [" ".join(["so", "so", w, "on and on", f"rare{i // 3}"] * (1 + i % 4)) for i, w in enumerate(words(80, 7))]
+    _, score = plain_model([t for i, t in enumerate(texts) if i % 5])
+    for r in score_texts(documents(spark, texts), F.col("doc_id") % 5 != 0, share, shard_bytes, class_tokens).collect():
+        w = tokens_of(texts[r.doc_id])
+        assert r.score == pytest.approx(sum(map(score, [None, None, *w], [None, *w], w)), rel=1e-6)
+
+
 def test_language_model_on_repeated_rows_and_without_training(spark):
     docs = documents(spark, ODD_TEXTS)
     twice = docs.union(docs)
@@ -332,6 +337,7 @@ def test_frequent_words_are_split_and_still_counted(spark):
     for i, r in whole.items():
         assert split[i][:4] == r[:4] and split[i].base_score == pytest.approx(r.base_score)
         assert split[i].score > split[i].base_score
+        assert split[i].score == pytest.approx(r.score)
 
 
 @pytest.mark.parametrize("n, top", [(0, 1), (1, 1), (500, 600), (500, 10**14)])
